@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 # information separators U+001C..U+001F, which Python's str.strip also removes.
 WS = r"[\s\x{1C}-\x{1F}]"
 
+# The same white space as a plain character set, for trim().
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Line breaks that Python's str.splitlines honours.
 LINE_BREAK = r"\r\n|[\n\r\x{0B}\x{0C}\x{1C}\x{1D}\x{1E}\x{85}\x{2028}\x{2029}]"
 
@@ -26,8 +33,8 @@ def _c(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(_c(c), rf"(?U)^{WS}+|{WS}+$", "")
+    """Remove leading and trailing Unicode white space (as str.strip does)."""
+    return F.trim(_c(c), F.lit(WS_CHARS))
 
 
 def drop_bom(c: Column | str) -> Column:

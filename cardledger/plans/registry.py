@@ -5,7 +5,7 @@ Every runner takes (spark, data_folder) and returns a DataFrame.
 
 from __future__ import annotations
 
-from cardledger.plans import stored
+from cardledger.plans import lists, stored
 
 QUERIES = {
     "priced_cards": stored.priced_cards,
@@ -26,4 +26,22 @@ QUERIES = {
     "verification_report": stored.verification_report,
     "set_value": stored.set_value,
     "approx_price_quantiles": stored.approx_price_quantiles,
+    "scan_list_files": lists.scan_list_files,
+    "changed_files": lists.changed_files,
+    "clean_list_lines": lists.clean_list_lines,
+    "parse_list_entries": lists.parse_list_entries,
+    "expand_quantities": lists.expand_quantities,
+    "list_line_kinds": lists.list_line_kinds,
+    "match_names": lists.match_names,
+    "price_list": lists.price_list,
+    "price_list_sets": lists.price_list_sets,
+    "price_list_formats": lists.price_list_formats,
+    "price_list_sets_formats": lists.price_list_sets_formats,
+    "list_value_stats": lists.list_value_stats,
+    "list_coverage": lists.list_coverage,
+    "preview_rows": lists.preview_rows,
+    "list_purchase_cost": lists.list_purchase_cost,
+    "card_demand": lists.card_demand,
+    "approx_distinct_list_names": lists.approx_distinct_list_names,
+    "approx_top_names": lists.approx_top_names,
 }

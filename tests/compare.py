@@ -67,5 +67,23 @@ def _sort_key(r: tuple) -> tuple:
     return tuple((x is None, repr(x)) for x in r)
 
 
+def _coarse(r: tuple) -> tuple:
+    return tuple((x is None, repr(round(x, 3)) if isinstance(x, float) else repr(x)) for x in r)
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-5)
+    return x == y
+
+
 def same_rows(a: list[tuple], b: list[tuple]) -> bool:
-    return sorted(a, key=_sort_key) == sorted(b, key=_sort_key)
+    """Equal as multisets; floats may differ by summation order."""
+    if sorted(a, key=_sort_key) == sorted(b, key=_sort_key):
+        return True
+    if len(a) != len(b):
+        return False
+    sa, sb = sorted(a, key=_coarse), sorted(b, key=_coarse)
+    return all(
+        len(x) == len(y) and all(_close(u, v) for u, v in zip(x, y)) for x, y in zip(sa, sb)
+    )
