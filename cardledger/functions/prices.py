@@ -23,5 +23,5 @@ def valid_iso_date(key: Column) -> Column:
     Impossible dates such as 2026-02-30 and free text give null.
     """
     shaped = key.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    parsed = F.try_to_date(key, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(key, "yyyy-MM-dd")
     return F.when(shaped, parsed)

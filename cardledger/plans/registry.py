@@ -5,7 +5,7 @@ Every runner takes (spark, data_folder) and returns a DataFrame.
 
 from __future__ import annotations
 
-from cardledger.plans import lists, stored
+from cardledger.plans import catalog, lists, prices, stored
 
 QUERIES = {
     "priced_cards": stored.priced_cards,
@@ -44,4 +44,24 @@ QUERIES = {
     "card_demand": lists.card_demand,
     "approx_distinct_list_names": lists.approx_distinct_list_names,
     "approx_top_names": lists.approx_top_names,
+    "flatten_catalog": catalog.flatten_catalog,
+    "validate_cards": catalog.validate_cards,
+    "upsert_cards": catalog.upsert_cards,
+    "card_load_counts": catalog.card_load_counts,
+    "catalog_feed_validation": catalog.catalog_feed_validation,
+    "catalog_changes": catalog.catalog_changes,
+    "add_column": catalog.add_column,
+    "export_json": catalog.export_json,
+    "set_link_components": catalog.set_link_components,
+    "average_prices": prices.average_prices,
+    "price_points": prices.price_points,
+    "stamp_prices": prices.stamp_prices,
+    "upsert_prices": prices.upsert_prices,
+    "replace_prices": prices.replace_prices,
+    "price_feed_validation": prices.price_feed_validation,
+    "price_series_stats": prices.price_series_stats,
+    "daily_price_index": prices.daily_price_index,
+    "price_changes": prices.price_changes,
+    "price_history_merge": prices.price_history_merge,
+    "price_imputation": prices.price_imputation,
 }
