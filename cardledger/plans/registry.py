@@ -5,7 +5,7 @@ Every runner takes (spark, data_folder) and returns a DataFrame.
 
 from __future__ import annotations
 
-from cardledger.plans import catalog, lists, prices, stored
+from cardledger.plans import catalog, jobs, lists, prices, stored
 
 QUERIES = {
     "priced_cards": stored.priced_cards,
@@ -64,4 +64,10 @@ QUERIES = {
     "price_changes": prices.price_changes,
     "price_history_merge": prices.price_history_merge,
     "price_imputation": prices.price_imputation,
+    "load_catalog": jobs.load_catalog,
+    "refresh_catalog": jobs.refresh_catalog,
+    "export_top": jobs.export_top,
+    "export_csv": jobs.export_csv,
+    "export_lists": jobs.export_lists,
+    "run_sql": jobs.run_sql,
 }

@@ -1 +1 @@
-"""Writers of CSV and JSON Lines exports."""
+"""Writers of CSV exports and other text files."""
