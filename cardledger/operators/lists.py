@@ -207,7 +207,7 @@ def price_list(entries: DataFrame, cards: DataFrame, prices: DataFrame, sets=Non
     )
 
 
-def _per_key_prices(cards: DataFrame, prices: DataFrame, sets=None, formats=None) -> DataFrame:
+def per_key_prices(cards: DataFrame, prices: DataFrame, sets=None, formats=None) -> DataFrame:
     """Catalog reduced to one row per name key: printings, price sum, max, positive min."""
     cat = _priced_catalog(cards, prices, sets, formats)
     return cat.groupBy("name_key").agg(
@@ -229,7 +229,7 @@ def list_value_stats(entries: DataFrame, cards: DataFrame, prices: DataFrame, se
     e = keyed_entries(entries).where(F.col("quantity") > 0).select(
         "list_path", "line_no", "quantity", "name_key"
     )
-    per_key = _per_key_prices(cards, prices, sets, formats)
+    per_key = per_key_prices(cards, prices, sets, formats)
     j = salted_join(e, per_key, "name_key", ["list_path", "line_no"], "inner", hot_key_rows)
     q = F.col("quantity").cast("long")
     agg = j.groupBy("list_path").agg(

@@ -5,7 +5,7 @@ Every runner takes (spark, data_folder) and returns a DataFrame.
 
 from __future__ import annotations
 
-from cardledger.plans import catalog, jobs, lists, prices, stored
+from cardledger.plans import catalog, jobs, lists, prices, stored, streams
 
 QUERIES = {
     "priced_cards": stored.priced_cards,
@@ -70,4 +70,7 @@ QUERIES = {
     "export_csv": jobs.export_csv,
     "export_lists": jobs.export_lists,
     "run_sql": jobs.run_sql,
+    "catalog_feed_stream": streams.catalog_feed_stream,
+    "price_feed_stream": streams.price_feed_stream,
+    "list_stream_values": streams.list_stream_values,
 }
