@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardledger.operators import lists
+from cardledger.operators import lists, similarity
 from cardledger.plans.params import EXAMPLE_FORMATS, EXAMPLE_SETS
 from cardledger.sources import list_files
 from cardledger.sources.tables import card_store, deck_files, deck_lines, file_checksums, price_store
@@ -97,3 +97,11 @@ def approx_distinct_list_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_names(spark: SparkSession, folder: str) -> DataFrame:
     return lists.top_names(_entries(spark, folder))
+
+
+def resolve_unknown_names(spark: SparkSession, folder: str) -> DataFrame:
+    return similarity.resolve_unknown_names(_entries(spark, folder), card_store(spark, folder))
+
+
+def similar_lists(spark: SparkSession, folder: str) -> DataFrame:
+    return similarity.similar_lists(_entries(spark, folder))

@@ -44,6 +44,8 @@ QUERIES = {
     "card_demand": lists.card_demand,
     "approx_distinct_list_names": lists.approx_distinct_list_names,
     "approx_top_names": lists.approx_top_names,
+    "resolve_unknown_names": lists.resolve_unknown_names,
+    "similar_lists": lists.similar_lists,
     "flatten_catalog": catalog.flatten_catalog,
     "validate_cards": catalog.validate_cards,
     "upsert_cards": catalog.upsert_cards,
