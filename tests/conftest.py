@@ -48,3 +48,4 @@ def sf0001(data_root) -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="cardledger-test-")
+
