@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.text import (
@@ -29,10 +29,7 @@ from cardledger.functions.text import (
     strip_ws,
 )
 from cardledger.operators.ranking import filter_cards
-from cardledger.operators.skew import HOT_KEY_ROWS, ordered_positions, salted_join
-
-# Sort order of priced rows within a list.
-PRICE_LIST_ORDER = ["name", "set_code", "uuid", "line_no", "copy_no"]
+from cardledger.operators.skew import HOT_KEY_ROWS, salted_join, weighted_positions
 
 _TAB_RULE = r"(?s)^([0-9]+)x\t(.*)$"
 _QTY_RULE = rf"(?sU)^([0-9]+){WS}+(.*)$"
@@ -174,35 +171,56 @@ def _priced_catalog(cards: DataFrame, prices: DataFrame, sets=None, formats=None
     return c.join(p, "uuid", "left").withColumn("price", F.coalesce("_p", F.lit(0.0))).drop("_p")
 
 
-def priced_rows(entries: DataFrame, cards: DataFrame, prices: DataFrame, sets=None, formats=None,
-                hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
-    """One row per requested copy and matching printing, unnumbered.
+def _priced_pairs(entries: DataFrame, cards: DataFrame, prices: DataFrame, sets=None, formats=None,
+                  hot_key_rows: int | None = HOT_KEY_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Entry-printing pairs that know where their copies sit in the list order.
 
-    The join carries quantities; copies are expanded after it.
+    Returns ``(pairs, per_list_printing)``. A list's priced rows are ordered
+    by name, set code, uuid, line and copy, and all entries with one name key
+    match the same printings, so a pair's first row position is
+    ``_base`` (copies of the list's earlier printings) plus ``_before`` (copies
+    of the list's earlier lines with the same name key) plus one. Both sums
+    are running sums over small tables, one row per entry and one per (list,
+    printing), so the expanded rows are never sorted.
     """
     e = keyed_entries(entries).where(F.col("quantity") > 0).select(
         "list_path", "line_no", "quantity", "name_key"
     )
+    e = weighted_positions(e, ["list_path", "name_key"], ["line_no"], "quantity", "_before")
     cat = _priced_catalog(cards, prices, sets, formats)
-    matched = salted_join(e, cat, "name_key", ["list_path", "line_no"], "inner", hot_key_rows)
-    return matched.select(
-        "list_path",
-        "line_no",
-        F.explode(F.sequence(F.lit(1), F.col("quantity"))).alias("copy_no"),
-        "uuid",
-        "name",
-        "set_code",
-        "set_name",
-        "price",
+    per_list_key = e.groupBy("list_path", "name_key").agg(F.sum(F.col("quantity").cast("long")).alias("_q"))
+    per_list_printing = salted_join(per_list_key, cat, "name_key", ["list_path"], "inner", hot_key_rows)
+    per_list_printing = weighted_positions(
+        per_list_printing, ["list_path"], ["name", "set_code", "uuid"], "_q", "_base"
+    )
+    pairs = salted_join(
+        e, per_list_printing.drop("_q"), ["list_path", "name_key"], ["line_no"], "inner", hot_key_rows,
+        weight="quantity",
     )
+    return pairs, per_list_printing
+
+
+def _expand(pairs: DataFrame) -> DataFrame:
+    copies = F.explode(F.sequence(F.lit(1), F.col("quantity"))).alias("copy_no")
+    return pairs.select(
+        "list_path", "line_no", copies, "uuid", "name", "set_code", "set_name", "price", "_base", "_before"
+    ).withColumn("row_pos", F.col("_base") + F.col("_before") + F.col("copy_no"))
+
+
+def priced_rows(entries: DataFrame, cards: DataFrame, prices: DataFrame, sets=None, formats=None,
+                hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+    """One row per requested copy and matching printing, with its position in the list."""
+    pairs, _ = _priced_pairs(entries, cards, prices, sets, formats, hot_key_rows)
+    return _expand(pairs).drop("_base", "_before")
 
 
 def price_list(entries: DataFrame, cards: DataFrame, prices: DataFrame, sets=None, formats=None,
                hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
-    """Priced rows with their 1-based position in the list (name, set, uuid, line, copy)."""
-    rows = priced_rows(entries, cards, prices, sets, formats, hot_key_rows)
-    numbered = ordered_positions(rows, PRICE_LIST_ORDER, group_col="list_path")
-    return numbered.select(
+    """Priced rows with their 1-based position in the list (name, set, uuid, line, copy).
+
+    The join carries quantities; copies are expanded last, already numbered.
+    """
+    return priced_rows(entries, cards, prices, sets, formats, hot_key_rows).select(
         "list_path", "row_pos", "line_no", "copy_no", "uuid", "name", "set_code", "set_name", "price"
     )
 
@@ -265,33 +283,20 @@ def preview_rows(entries: DataFrame, cards: DataFrame, prices: DataFrame, k: int
                  sets=None, formats=None, hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Each list's first k priced rows plus its last row when it has more.
 
-    No list is numbered in full: the first k rows come from a row_number
-    filter that Spark evaluates as a per-partition group limit before the
-    shuffle, and the last row and the row count from a partial aggregate.
+    Only the pairs whose copies reach the first k positions or the list's
+    last position are expanded; the list's row count is the sum of its
+    (list, printing) copy counts.
     """
-    rows = priced_rows(entries, cards, prices, sets, formats, hot_key_rows)
-    order = [F.col(c) for c in PRICE_LIST_ORDER]
-    w = Window.partitionBy("list_path").orderBy(*order)
-    firsts = rows.withColumn("row_pos", F.row_number().over(w).cast("long")).where(
-        F.col("row_pos") <= k
-    )
-    sort_key = F.struct(*order)
-    payload = F.struct("name", "set_code", "price")
-    lasts = rows.groupBy("list_path").agg(
-        F.count(F.lit(1)).alias("total_rows"), F.max_by(payload, sort_key).alias("_last")
-    )
-    head = firsts.join(lasts.select("list_path", "total_rows"), "list_path").select(
-        "list_path", "row_pos", "total_rows", "name", "set_code", "price"
-    )
-    tail = lasts.where(F.col("total_rows") > k).select(
-        "list_path",
-        F.col("total_rows").alias("row_pos"),
-        "total_rows",
-        F.col("_last.name").alias("name"),
-        F.col("_last.set_code").alias("set_code"),
-        F.col("_last.price").alias("price"),
+    pairs, per_list_printing = _priced_pairs(entries, cards, prices, sets, formats, hot_key_rows)
+    totals = per_list_printing.groupBy("list_path").agg(F.sum("_q").alias("total_rows"))
+    start = F.col("_base") + F.col("_before")
+    near = pairs.join(totals, "list_path").where(
+        (start < k) | (start + F.col("quantity") == F.col("total_rows"))
     )
-    return head.unionByName(tail).select(
+    rows = _expand(near.drop("total_rows")).join(totals, "list_path")
+    pos = F.col("row_pos")
+    kept = rows.where((pos <= k) | ((pos == F.col("total_rows")) & (F.col("total_rows") > k)))
+    return kept.select(
         "list_path",
         "row_pos",
         "total_rows",

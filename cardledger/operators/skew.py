@@ -18,39 +18,74 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardledger.session import checkpoint_dir
+from cardledger.session import scratch_path
 
-# A key with at least this many rows on the large side is salted; every salt
-# bucket then receives about this many rows of it. The hot-key table holds at
-# most rows / HOT_KEY_ROWS keys, which bounds what is broadcast.
-HOT_KEY_ROWS = 2_000_000
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
-def salted_join(big: DataFrame, small: DataFrame, key: str, row_id: list[str],
-                how: str = "inner", hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
-    """Equi-join ``big`` and ``small`` on ``key`` with hot keys of ``big`` salted.
+    Cuts the lineage (a lost executor recomputes from the written files, not
+    from the sources) and fixes any non-deterministic column, such as a
+    partition id, to the value it had when written.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+# Target number of output rows per salt bucket. A key whose estimated join
+# output (its rows on the large side, weighted, times its rows on the other
+# side) exceeds this is split into ceil(output / target) buckets. At most
+# output / target keys can qualify, which bounds the broadcast hot-key table.
+HOT_KEY_ROWS = 250_000
+
+
+def hot_keys(big: DataFrame, small: DataFrame, key: str | list[str], target_rows: int,
+             weight: str | None = None) -> DataFrame:
+    """Keys whose estimated join output exceeds ``target_rows``, with a bucket count.
+
+    Both sides are counted per key with map-side combining; the estimate is
+    (sum of ``weight`` on ``big``, or its row count) times the rows of
+    ``small``. Buckets never exceed the key's rows on ``big``.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    b = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nb"), F.sum(w).alias("_wb"))
+    s = small.groupBy(*keys).agg(F.count(F.lit(1)).alias("_ns"))
+    work = F.col("_wb") * F.col("_ns")
+    return (
+        b.join(s, keys)
+        .where(work >= target_rows)
+        .select(
+            *keys,
+            F.least(F.ceil(work / F.lit(target_rows)), F.col("_nb")).cast("int").alias("_buckets"),
+        )
+    )
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str | list[str], row_id: list[str],
+                how: str = "inner", hot_key_rows: int | None = HOT_KEY_ROWS,
+                weight: str | None = None) -> DataFrame:
+    """Equi-join ``big`` and ``small`` on ``key`` with hot keys salted.
 
-    ``row_id`` names columns of ``big`` that spread its rows over buckets.
+    ``row_id`` names columns of ``big`` that spread its rows over buckets;
+    ``weight`` optionally names a column of ``big`` that multiplies each
+    row's output downstream (such as a quantity expanded after the join).
     ``how`` is 'inner' or 'left' (rows of ``big`` are kept). With
     ``hot_key_rows`` None the join is a plain equi-join left to AQE.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     if hot_key_rows is None:
-        return big.join(small, key, how)
-    hot = (
-        big.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") >= hot_key_rows)
-        .select(key, F.ceil(F.col("_rows") / F.lit(hot_key_rows)).cast("int").alias("_buckets"))
-    )
-    hot = F.broadcast(hot)
-    salted_big = big.join(hot, key, "left").withColumn(
+        return big.join(small, keys, how)
+    hot = F.broadcast(hot_keys(big, small, keys, hot_key_rows, weight))
+    salted_big = big.join(hot, keys, "left").withColumn(
         "_salt",
         F.when(
             F.col("_buckets").isNotNull(),
             F.pmod(F.xxhash64(*row_id), F.col("_buckets").cast("long")).cast("int"),
         ).otherwise(F.lit(0)),
     ).drop("_buckets")
-    copied_small = small.join(hot, key, "left").withColumn(
+    copied_small = small.join(hot, keys, "left").withColumn(
         "_salt",
         F.explode(
             F.when(
@@ -58,7 +93,42 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, row_id: list[str],
             ).otherwise(F.array(F.lit(0)))
         ),
     ).drop("_buckets")
-    return salted_big.join(copied_small, [key, "_salt"], how).drop("_salt")
+    return salted_big.join(copied_small, [*keys, "_salt"], how).drop("_salt")
+
+
+def weighted_positions(df: DataFrame, group_cols: list[str], order_cols: list[str], weight: str,
+                       out: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over earlier rows of the same group.
+
+    Rows are ordered by ``order_cols`` inside each group (the order must be
+    total). The table is range-partitioned on the group and order columns,
+    so a very large group is cut into bounded chunks; every row's chunk is
+    written with it to the shared checkpoint folder, which fixes it for the
+    two passes below. Each chunk sums
+    its own rows with a window per (chunk, group); the weight of a group's
+    rows in earlier chunks is added from a correction table that has at most
+    one row per chunk (only a chunk's first group can start earlier), which
+    is therefore broadcast.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*group_cols, *order_cols]
+    staged = materialize(
+        df.repartitionByRange(n, *keys).withColumn("_chunk", F.spark_partition_id()), "positions"
+    )
+    within = Window.partitionBy("_chunk", *group_cols).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    local = staged.withColumn("_local", F.coalesce(F.sum(weight).over(within), F.lit(0)))
+    sizes = staged.groupBy("_chunk", *group_cols).agg(F.sum(weight).alias("_w"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sizes.select(
+        "_chunk", *group_cols, F.coalesce(F.sum("_w").over(earlier), F.lit(0)).alias("_carried")
+    ).where(F.col("_carried") > 0)
+    joined = local.join(F.broadcast(carried), ["_chunk", *group_cols], "left")
+    return joined.withColumn(
+        out, (F.coalesce(F.col("_carried"), F.lit(0)) + F.col("_local")).cast("long")
+    ).drop("_chunk", "_local", "_carried")
 
 
 def ordered_positions(df: DataFrame, order_cols: list[str], group_col: str | None = None,
@@ -66,21 +136,25 @@ def ordered_positions(df: DataFrame, order_cols: list[str], group_col: str | Non
     """Add 1-based positions in ``order_cols`` order, within ``group_col`` if given.
 
     ``order_cols`` (with the group) must order rows totally. Rows are
-    range-partitioned and sorted on the full key and checkpointed to the
-    shared checkpoint folder, which fixes each row's chunk for both of the
-    passes below and cuts the lineage. Without a group, a row's position is
+    range-partitioned and sorted on the full key, tagged with their chunk
+    and index in it, and written to the shared checkpoint folder, which fixes
+    those tags for both passes below and cuts the lineage. Without a group, a row's position is
     the row count of earlier chunks plus its index in its chunk. With a group,
     rows are numbered per (chunk, group) and a group's rows in earlier chunks
     are added; only the first group of a chunk can have such rows, so that
     correction table has at most one row per chunk and is broadcast.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = ([group_col] if group_col else []) + list(order_cols)
-    staged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
-    staged = staged.withColumn("_chunk", F.spark_partition_id()).withColumn(
-        "_idx", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    staged = materialize(
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_chunk", F.spark_partition_id())
+        .withColumn(
+            "_idx", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+        ),
+        "positions",
     )
     if group_col is None:
         sizes = staged.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_n"))
