@@ -38,8 +38,11 @@ LOAD_SCHEMA = (
 )
 
 
-def _write_reports(store: TableStore) -> None:
-    """The verification report and its companions, published as report tables."""
+def _write_reports(store: TableStore):
+    """The verification report and its companions, published as report tables.
+
+    Returns the report's single row.
+    """
     cards, stored_prices = store.read("cards"), store.read("prices")
     folders = {
         "verification_report": store.stage(reports.verification_report(cards, stored_prices), "verification_report"),
@@ -48,16 +51,16 @@ def _write_reports(store: TableStore) -> None:
         "price_extremes": store.stage(ranking.price_extremes(cards, stored_prices, 5), "price_extremes"),
     }
     store.publish(folders)
+    return store.read("verification_report").first()
 
 
 def _load(spark: SparkSession, store: TableStore, catalog_feed: DataFrame, feed: DataFrame,
           as_of: str, replace: bool) -> DataFrame:
     flat = catalog.flatten_sets(catalog_feed)
-    has_cards = flat.limit(1).count() > 0
     old_cards = store.read("cards", CARD_SCHEMA)
+    counts = catalog.load_counts(old_cards, flat).first()
     staged: dict[str, str] = {}
-    if has_cards:
-        counts = catalog.load_counts(old_cards, flat).first()
+    if counts["total"] > 0:
         staged["cards"] = store.stage(catalog.upsert_cards(old_cards, flat), "cards")
         staged["rejected_cards"] = store.stage(catalog.rejected(flat), "rejected_cards")
         new_cards = spark.read.parquet(staged["cards"])
@@ -71,22 +74,21 @@ def _load(spark: SparkSession, store: TableStore, catalog_feed: DataFrame, feed:
     stamped = prices.stamp_prices(prices.average_prices(feed).select("uuid", "average_price"),
                                   new_cards.select("uuid"), as_of)
     stamped_path = store.stage(stamped, "stamped_prices")
-    stamped = spark.read.parquet(stamped_path)
     if replace:
         staged["prices"] = stamped_path
     else:
         staged["prices"] = store.stage(
-            prices.upsert_prices(store.read("prices", PRICE_SCHEMA), stamped), "prices"
+            prices.upsert_prices(store.read("prices", PRICE_SCHEMA), spark.read.parquet(stamped_path)), "prices"
         )
     store.publish(staged)
-    _write_reports(store)
+    report = _write_reports(store)
     row = (
         int(cards_new),
         int(cards_updated),
         int(cards_skipped),
-        store.read("cards").count(),
-        stamped.count(),
-        store.read("prices").count(),
+        int(report["total_cards"]),
+        spark.read.parquet(stamped_path).count(),
+        int(report["total_prices"]),
     )
     return spark.createDataFrame([row], LOAD_SCHEMA)
 
