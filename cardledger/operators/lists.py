@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions.text import (
@@ -29,7 +29,13 @@ from cardledger.functions.text import (
     strip_ws,
 )
 from cardledger.operators.ranking import filter_cards
-from cardledger.operators.skew import HOT_KEY_ROWS, salted_join, weighted_positions
+from cardledger.operators.skew import (
+    HOT_KEY_ROWS,
+    bucketed_running_sum,
+    materialize,
+    salted_join,
+    weighted_positions,
+)
 
 _TAB_RULE = r"(?s)^([0-9]+)x\t(.*)$"
 _QTY_RULE = rf"(?sU)^([0-9]+){WS}+(.*)$"
@@ -171,47 +177,96 @@ def _priced_catalog(cards: DataFrame, prices: DataFrame, sets=None, formats=None
     return c.join(p, "uuid", "left").withColumn("price", F.coalesce("_p", F.lit(0.0))).drop("_p")
 
 
-def _priced_pairs(entries: DataFrame, cards: DataFrame, prices: DataFrame, sets=None, formats=None,
-                  hot_key_rows: int | None = HOT_KEY_ROWS) -> tuple[DataFrame, DataFrame]:
-    """Entry-printing pairs that know where their copies sit in the list order.
+def _positioned_entries(entries: DataFrame) -> DataFrame:
+    """Entries with a positive quantity, their name key and ``_before``.
 
-    Returns ``(pairs, per_list_printing)``. A list's priced rows are ordered
-    by name, set code, uuid, line and copy, and all entries with one name key
-    match the same printings, so a pair's first row position is
-    ``_base`` (copies of the list's earlier printings) plus ``_before`` (copies
-    of the list's earlier lines with the same name key) plus one. Both sums
-    are running sums over small tables, one row per entry and one per (list,
-    printing), so the expanded rows are never sorted.
+    ``_before`` is the copies of the list's earlier lines with the same name
+    key; every entry of one key matches the same printings, so it is the
+    entry's offset inside each of those printings' runs of rows. The result
+    feeds several joins and their hot-key counts, so it is written once to
+    the shared checkpoint folder instead of re-parsing the lines per branch.
     """
     e = keyed_entries(entries).where(F.col("quantity") > 0).select(
         "list_path", "line_no", "quantity", "name_key"
     )
-    e = weighted_positions(e, ["list_path", "name_key"], ["line_no"], "quantity", "_before")
-    cat = _priced_catalog(cards, prices, sets, formats)
-    per_list_key = e.groupBy("list_path", "name_key").agg(F.sum(F.col("quantity").cast("long")).alias("_q"))
-    per_list_printing = salted_join(per_list_key, cat, "name_key", ["list_path"], "inner", hot_key_rows)
-    per_list_printing = weighted_positions(
-        per_list_printing, ["list_path"], ["name", "set_code", "uuid"], "_q", "_base"
+    return materialize(
+        bucketed_running_sum(e, ["list_path", "name_key"], "line_no", "quantity", "_before"), "entries"
     )
-    pairs = salted_join(
-        e, per_list_printing.drop("_q"), ["list_path", "name_key"], ["line_no"], "inner", hot_key_rows,
-        weight="quantity",
+
+
+def _ranked_catalog(cards: DataFrame, prices: DataFrame, sets=None, formats=None) -> DataFrame:
+    """Filtered, priced printings with ``_rank`` (0-based, by set code and uuid) and
+    ``_np`` (printings) within their catalog name.
+
+    Computed on the catalog alone, which is a dimension table: one name has
+    at most one printing per set.
+    """
+    cat = _priced_catalog(cards, prices, sets, formats)
+    by_name = Window.partitionBy("name")
+    return cat.withColumn("_rank", F.row_number().over(by_name.orderBy("set_code", "uuid")) - 1).withColumn(
+        "_np", F.count(F.lit(1)).over(by_name)
     )
-    return pairs, per_list_printing
+
+
+def _positioned_names(e: DataFrame, ranked: DataFrame, hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+    """One row per (list, catalog name) the list matches, with its run of rows.
+
+    ``_q`` is the list's copies of the name key, ``_np`` the name's printings,
+    ``_w = _q * _np`` the name's rows in the list and ``_nbase`` the rows of
+    the list's names that sort earlier. This table has about one row per
+    (list, name key), so it is the only one that is range-partitioned.
+    """
+    names = ranked.groupBy("name_key", "name").agg(F.max("_np").alias("_np"))
+    per_list_key = e.groupBy("list_path", "name_key").agg(F.sum(F.col("quantity").cast("long")).alias("_q"))
+    per_list_name = salted_join(per_list_key, names, "name_key", ["list_path"], "inner", hot_key_rows)
+    per_list_name = per_list_name.withColumn("_w", F.col("_q") * F.col("_np"))
+    return weighted_positions(per_list_name, ["list_path"], ["name"], "_w", "_nbase")
+
+
+def _printing_rows(pairs: DataFrame, ranked: DataFrame, row_id: list[str], key: list[str],
+                   hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+    """Entry-name pairs joined to the printings of their name (on ``key``).
+
+    Adds ``_start``: the printing's run starts at ``_nbase + _rank * _q``
+    and the entry's copies at ``_before`` after that, so the entry's first
+    copy of the printing sits at ``_start + 1``.
+    """
+    cat = ranked.select("name", "_rank", "uuid", "set_code", "set_name", "price")
+    joined = salted_join(pairs, cat, key, row_id, "inner", hot_key_rows, weight="quantity")
+    start = F.col("_nbase") + F.col("_rank") * F.col("_q") + F.col("_before")
+    return joined.withColumn("_start", start.cast("long"))
+
+
+def _priced_pairs(entries: DataFrame, cards: DataFrame, prices: DataFrame, sets=None, formats=None,
+                  hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+    """Entry-printing pairs that know where their copies sit in the list order.
+
+    A list's priced rows are ordered by name, set code, uuid, line and copy.
+    A pair's position is the sum of three offsets, each from a small table:
+    the list's earlier names (one row per list and name), the printing's
+    rank inside its name (the catalog alone) and the copies of the list's
+    earlier lines with the same key (one row per entry). So the pairs, which
+    are as many as the output, are never sorted or written out.
+    """
+    e = _positioned_entries(entries)
+    ranked = _ranked_catalog(cards, prices, sets, formats)
+    names = _positioned_names(e, ranked, hot_key_rows).select("list_path", "name_key", "name", "_q", "_nbase")
+    pairs = salted_join(e, names, ["list_path", "name_key"], ["line_no"], "inner", hot_key_rows)
+    return _printing_rows(pairs, ranked, ["list_path", "line_no"], ["name"], hot_key_rows)
 
 
 def _expand(pairs: DataFrame) -> DataFrame:
     copies = F.explode(F.sequence(F.lit(1), F.col("quantity"))).alias("copy_no")
     return pairs.select(
-        "list_path", "line_no", copies, "uuid", "name", "set_code", "set_name", "price", "_base", "_before"
-    ).withColumn("row_pos", F.col("_base") + F.col("_before") + F.col("copy_no"))
+        "list_path", "line_no", copies, "uuid", "name", "set_code", "set_name", "price", "_start"
+    ).withColumn("row_pos", F.col("_start") + F.col("copy_no"))
 
 
 def priced_rows(entries: DataFrame, cards: DataFrame, prices: DataFrame, sets=None, formats=None,
                 hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """One row per requested copy and matching printing, with its position in the list."""
-    pairs, _ = _priced_pairs(entries, cards, prices, sets, formats, hot_key_rows)
-    return _expand(pairs).drop("_base", "_before")
+    pairs = _priced_pairs(entries, cards, prices, sets, formats, hot_key_rows)
+    return _expand(pairs).drop("_start")
 
 
 def price_list(entries: DataFrame, cards: DataFrame, prices: DataFrame, sets=None, formats=None,
@@ -283,22 +338,38 @@ def preview_rows(entries: DataFrame, cards: DataFrame, prices: DataFrame, k: int
                  sets=None, formats=None, hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Each list's first k priced rows plus its last row when it has more.
 
-    Only the pairs whose copies reach the first k positions or the list's
-    last position are expanded; the list's row count is the sum of its
-    (list, printing) copy counts.
+    A list's row count is the sum of its names' rows. Only the names whose
+    run starts before position k or ends the list are kept, and of those only
+    the printing ranks that reach a kept position (at most k + 1 per list);
+    they meet the entries of their key, and only the copy numbers that land
+    on a kept position are generated. Neither the full pair table nor large
+    quantities are ever expanded.
     """
-    pairs, per_list_printing = _priced_pairs(entries, cards, prices, sets, formats, hot_key_rows)
-    totals = per_list_printing.groupBy("list_path").agg(F.sum("_q").alias("total_rows"))
-    start = F.col("_base") + F.col("_before")
-    near = pairs.join(totals, "list_path").where(
-        (start < k) | (start + F.col("quantity") == F.col("total_rows"))
+    e = _positioned_entries(entries)
+    ranked = _ranked_catalog(cards, prices, sets, formats)
+    names = _positioned_names(e, ranked, hot_key_rows)
+    totals = names.groupBy("list_path").agg(F.sum("_w").alias("total_rows"))
+    nbase, total, q, np_ = F.col("_nbase"), F.col("total_rows"), F.col("_q"), F.col("_np")
+    last_name = (nbase + F.col("_w") == total) & (total > k)
+    edge = names.join(totals, "list_path").where((nbase < k) | last_name)
+    head = F.least(np_, F.ceil((F.lit(k) - nbase) / q)).cast("int")
+    ranks = F.when(head > 0, F.sequence(F.lit(0), head - 1)).otherwise(F.array().cast("array<int>"))
+    ranks = F.when(last_name, F.array_union(ranks, F.array((np_ - 1).cast("int")))).otherwise(ranks)
+    edge = edge.select(
+        "list_path", "name_key", "name", "_q", "_nbase", "total_rows", F.explode(ranks).alias("_rank")
     )
-    rows = _expand(near.drop("total_rows")).join(totals, "list_path")
-    pos = F.col("row_pos")
-    kept = rows.where((pos <= k) | ((pos == F.col("total_rows")) & (F.col("total_rows") > k)))
+    pairs = salted_join(e, edge, ["list_path", "name_key"], ["line_no"], "inner", hot_key_rows)
+    rows = _printing_rows(pairs, ranked, ["list_path", "line_no"], ["name", "_rank"], hot_key_rows)
+    start, qty = F.col("_start"), F.col("quantity")
+    is_last = (start + qty == total) & (total > k)
+    near = rows.where((start < k) | is_last)
+    first = F.least(qty.cast("long"), F.greatest(F.lit(k) - start, F.lit(0))).cast("int")
+    first_copies = F.when(first > 0, F.sequence(F.lit(1), first)).otherwise(F.array().cast("array<int>"))
+    copies = F.when(is_last, F.array_union(first_copies, F.array(qty))).otherwise(first_copies)
+    kept = near.select("list_path", "name", "set_code", "price", "total_rows", "_start", F.explode(copies).alias("_copy"))
     return kept.select(
         "list_path",
-        "row_pos",
+        (F.col("_start") + F.col("_copy")).cast("long").alias("row_pos"),
         "total_rows",
         label30("name").alias("name_label"),
         "set_code",

@@ -131,6 +131,53 @@ def weighted_positions(df: DataFrame, group_cols: list[str], order_cols: list[st
     ).drop("_chunk", "_local", "_carried")
 
 
+# Rows per bucket of an integer order column (2**16): a group's running sum is
+# taken per bucket, and a group with B buckets adds only B rows to the
+# window that carries sums across its buckets.
+BUCKET_BITS = 16
+
+
+def bucketed_running_sum(df: DataFrame, group_cols: list[str], order_col: str, weight: str, out: str,
+                         bucket_bits: int = BUCKET_BITS) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over earlier rows of the same group.
+
+    ``order_col`` is an integer column, unique within a group. Rows are cut
+    into buckets of ``2**bucket_bits`` consecutive order values, so no window
+    partition holds more than that many rows of a group, however large the
+    group. A bucket's earlier rows are summed by a window per (group, bucket);
+    the buckets' totals are carried forward by a window over one row per
+    bucket. The buckets are a function of the data, so nothing is written
+    out and a recomputed task gives the same answer.
+    """
+    bucket = F.shiftright(F.col(order_col).cast("long"), bucket_bits)
+    staged = df.withColumn("_bucket", bucket)
+    part = Window.partitionBy(*group_cols, "_bucket")
+    ordered = part.orderBy(order_col)
+    local = (
+        staged.withColumn(
+            "_local",
+            F.coalesce(F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        )
+        .withColumn("_head", F.row_number().over(ordered) == 1)
+        .withColumn("_bsum", F.sum(weight).over(part))
+    )
+    earlier = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        local.where("_head")
+        .select(*group_cols, "_bucket", F.sum("_bsum").over(earlier).alias("_carried"))
+        .where(F.col("_carried") > 0)
+    )
+    # A null-safe condition keeps the optimizer from adding not-null filters
+    # to one branch only, so both branches share the first shuffle.
+    carried = carried.select([F.col(c).alias(f"_c_{c}") for c in [*group_cols, "_bucket"]] + ["_carried"])
+    cond = [local[c].eqNullSafe(carried[f"_c_{c}"]) for c in [*group_cols, "_bucket"]]
+    return (
+        local.join(carried, cond, "left")
+        .withColumn(out, (F.coalesce(F.col("_carried"), F.lit(0)) + F.col("_local")).cast("long"))
+        .drop("_bucket", "_local", "_head", "_bsum", "_carried", *[f"_c_{c}" for c in [*group_cols, "_bucket"]])
+    )
+
+
 def ordered_positions(df: DataFrame, order_cols: list[str], group_col: str | None = None,
                       out: str = "row_pos", partitions: int | None = None) -> DataFrame:
     """Add 1-based positions in ``order_cols`` order, within ``group_col`` if given.
