@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardledger.operators import graph, lists, similarity
-from cardledger.operators.skew import ordered_positions, salted_join
+from cardledger.operators.skew import bucketed_running_sum, ordered_positions, salted_join
 
 
 def test_salted_join_equals_plain_join(spark):
@@ -42,6 +42,81 @@ def test_ordered_positions_match_row_number(spark):
     assert sorted(r.row_pos for r in flat.collect()) == list(range(1, df.count() + 1))
 
 
+def test_bucketed_running_sum_matches_window(spark):
+    rng = random.Random(11)
+    rows = [("hot", "k", n * 3 + 1, rng.randint(1, 9)) for n in range(400)]
+    rows += [(f"l{i % 5}", f"k{i % 3}", i * 7, rng.randint(1, 4)) for i in range(120)]
+    rows += [("neg", "k", -n, 1) for n in range(10)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "g string, k string, line_no int, w int")
+    got = bucketed_running_sum(df, ["g", "k"], "line_no", "w", "before", bucket_bits=2)
+    earlier = Window.partitionBy("g", "k").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("before", F.coalesce(F.sum("w").over(earlier), F.lit(0)).cast("long"))
+    cols = ["g", "k", "line_no", "w", "before"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+
+
+# Made-up catalog: one name in two spellings that share a key, a hot name with
+# many printings, an unpriced printing and a name no list asks for.
+_CARDS = (
+    [(f"h{j:02d}", "Moor", f"S{j % 7}", f"Set {j % 7}") for j in range(12)]
+    + [("a1", "Æther Bolt", "S1", "Set 1"), ("a2", "Æther Bolt", "S0", "Set 0")]
+    + [("b1", "Blade", "S2", "Set 2"), ("b2", "blade", "S1", "Set 1"), ("b3", "Blade", "S1", "Set 1")]
+    + [("z1", "Zed", "S3", "Set 3")]
+)
+
+
+def _list_rows():
+    rng = random.Random(5)
+    names = ["Moor", "moor ", "Blade", "BLADE", "Æther Bolt", "æther bolt", "Nobody", "Zed"]
+    out = []
+    for li in range(9):
+        for ln in rng.sample(range(1, 80), rng.randint(1, 14)):
+            out.append((f"list{li}", ln, rng.choice(names), rng.choice([0, 1, 1, 2, 3, 4, 13])))
+    out += [("inventory", ln * 5, "Moor", rng.randint(1, 6)) for ln in range(1, 60)]
+    out += [("single", 1, "Zed", 1), ("empty", 1, "Nobody", 4)]
+    return out
+
+
+def _brute_price_list(entries, cards, prices):
+    by_key = {}
+    for uuid, name, set_code, set_name in cards:
+        by_key.setdefault(name.strip(" ").translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+                                                                  "abcdefghijklmnopqrstuvwxyz")), []).append(
+            (uuid, name, set_code, set_name))
+    rows = {}
+    for lp, ln, name, q in entries:
+        key = name.strip(" ").translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+        for uuid, cname, sc, sn in by_key.get(key, []):
+            for c in range(1, q + 1):
+                rows.setdefault(lp, []).append((cname, sc, uuid, ln, c, sn, prices.get(uuid, 0.0)))
+    out = []
+    for lp, rs in rows.items():
+        rs.sort(key=lambda r: (r[0].encode("utf-8"), r[1].encode("utf-8"), r[2], r[3], r[4]))
+        for pos, (cname, sc, uuid, ln, c, sn, p) in enumerate(rs, 1):
+            out.append((lp, pos, ln, c, uuid, cname, sc, sn, p, len(rs)))
+    return out
+
+
+def test_price_list_and_preview_match_brute_force(spark):
+    entries = _list_rows()
+    prices = {u: round(0.25 * i, 2) for i, (u, *_rest) in enumerate(_CARDS) if u not in ("b2", "h05")}
+    e = spark.createDataFrame(entries, "list_path string, line_no int, name string, quantity int")
+    cards = spark.createDataFrame(_CARDS, "uuid string, name string, set_code string, set_name string")
+    p = spark.createDataFrame(list(prices.items()), "uuid string, average_price double")
+    want = _brute_price_list(entries, _CARDS, prices)
+    got = lists.price_list(e, cards, p, hot_key_rows=20)
+    assert sorted(map(tuple, got.collect())) == sorted(r[:9] for r in want)
+    k = 10
+    preview = lists.preview_rows(e, cards, p, k=k, hot_key_rows=20)
+    want_preview = sorted(
+        (lp, pos, total, cname[:30], sc, f"{pr:.2f}")
+        for lp, pos, ln, c, uuid, cname, sc, sn, pr, total in want
+        if pos <= k or (pos == total and total > k)
+    )
+    assert sorted(map(tuple, preview.collect())) == want_preview
+
+
 def _entries(spark, lists_):
     rows = [(lp, i, n, 1) for lp, names in lists_.items() for i, n in enumerate(names)]
     return spark.createDataFrame(rows, "list_path string, line_no int, name string, quantity int")
