@@ -377,11 +377,15 @@ def preview_rows(entries: DataFrame, cards: DataFrame, prices: DataFrame, k: int
     )
 
 
-def list_purchase_cost(entries: DataFrame, cards: DataFrame, prices: DataFrame,
+def list_purchase_cost(entries: DataFrame, cards: DataFrame, prices: DataFrame, sets=None, formats=None,
                        hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
-    """Cost of buying each list at the cheapest priced printing of every name."""
+    """Cost of buying each list at the cheapest priced printing of every name.
+
+    With ``sets`` or ``formats`` only printings passing those filters can be
+    bought; a name none of whose printings passes counts as unpriced.
+    """
     cheapest = (
-        catalog_keys(cards)
+        catalog_keys(filter_cards(cards, sets, formats))
         .join(prices.select("uuid", "average_price"), "uuid", "inner")
         .groupBy("name_key")
         .agg(F.min("average_price").alias("_cheapest"))

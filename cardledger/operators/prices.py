@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions.prices import series_mean, valid_iso_date
@@ -230,3 +230,21 @@ def merge_history(entries: DataFrame) -> DataFrame:
         F.col("_w.source_feed").alias("source_feed"),
         F.col("_w.feed_day").alias("feed_day"),
     )
+
+
+def history_changes(history: DataFrame) -> DataFrame:
+    """Each day of a printing's daily history against the printing's previous day in it.
+
+    ``previous_date`` is the latest earlier day the history has (days without
+    a price are skipped), ``change`` the price difference; the first day of a
+    printing has nulls. The window holds one printing's days, which the date
+    range of the feeds bounds.
+    """
+    w = Window.partitionBy("uuid").orderBy("price_date")
+    return history.select(
+        "uuid",
+        "price_date",
+        "price",
+        F.lag("price_date").over(w).alias("previous_date"),
+        F.lag("price").over(w).alias("previous_price"),
+    ).withColumn("change", F.col("price") - F.col("previous_price"))

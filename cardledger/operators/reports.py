@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardledger.functions.prices import valid_iso_date
 from cardledger.functions.text import rarity_label
 from cardledger.operators.ranking import priced_cards
 
@@ -144,6 +145,42 @@ def set_value(cards: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def set_release_years(catalog_sets: DataFrame) -> DataFrame:
+    """``set_code, release_year`` for every non-empty set code of the catalog feeds.
+
+    A code takes the release date of its row in the latest feed file (the
+    greatest set key on a tie); a missing or invalid date gives a null year.
+    """
+    code = F.col("code")
+    return (
+        catalog_sets.where(code.isNotNull() & (code != ""))
+        .groupBy(code.alias("set_code"))
+        .agg(F.max_by("release_date", F.struct("feed_file", "set_key")).alias("_release"))
+        .select("set_code", F.year(valid_iso_date(F.col("_release"))).alias("release_year"))
+    )
+
+
+def release_year_value(catalog_sets: DataFrame, cards: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per release year: catalog sets, their stored printings, priced printings and value.
+
+    Stored printings are reduced per set code first (map-side combined), so
+    the join with the per-code years and the final grouping see one row per
+    set. A catalog set without stored printings counts with zeros.
+    """
+    per_set = set_value(cards, prices).select("set_code", "printings", "priced", "total_price")
+    joined = set_release_years(catalog_sets).join(per_set, "set_code", "left")
+    agg = joined.groupBy("release_year").agg(
+        F.count(F.lit(1)).alias("sets"),
+        F.coalesce(F.sum("printings"), F.lit(0)).cast("long").alias("printings"),
+        F.coalesce(F.sum("priced"), F.lit(0)).cast("long").alias("priced_printings"),
+        F.coalesce(F.sum("total_price"), F.lit(0.0)).alias("total_value"),
+    )
+    return agg.withColumn(
+        "average_price",
+        F.when(F.col("priced_printings") > 0, F.col("total_value") / F.col("priced_printings")),
+    )
+
+
 def price_quantiles(cards: DataFrame, prices: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median and 90th percentile price per set with a bounded-memory sketch.
 

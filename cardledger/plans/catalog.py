@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.operators import catalog, graph
+from cardledger.operators import catalog, graph, reports
 from cardledger.plans.params import FIRST_CATALOG_FEED, LATER_CATALOG_FEED
 from cardledger.schemas import CARD_COLUMNS
 from cardledger.session import scratch_path
 from cardledger.sources.store import TableStore
-from cardledger.sources.tables import card_store, catalog_sets, table_path
+from cardledger.sources.tables import card_store, catalog_sets, price_store, table_path
 
 FLAT_COLUMNS = [*CARD_COLUMNS, "set_key", "card_pos"]
 
@@ -102,3 +102,10 @@ def set_link_components(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+
+
+def set_release_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored value of the catalog's sets grouped by their release year."""
+    return reports.release_year_value(
+        catalog_sets(spark, folder), card_store(spark, folder), price_store(spark, folder)
+    )

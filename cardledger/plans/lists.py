@@ -87,6 +87,13 @@ def list_purchase_cost(spark: SparkSession, folder: str) -> DataFrame:
     return lists.list_purchase_cost(_entries(spark, folder), card_store(spark, folder), price_store(spark, folder))
 
 
+def list_purchase_cost_sets_formats(spark: SparkSession, folder: str, sets: str = EXAMPLE_SETS,
+                                    formats: str = EXAMPLE_FORMATS) -> DataFrame:
+    return lists.list_purchase_cost(
+        _entries(spark, folder), card_store(spark, folder), price_store(spark, folder), sets=sets, formats=formats
+    )
+
+
 def card_demand(spark: SparkSession, folder: str) -> DataFrame:
     return lists.card_demand(_entries(spark, folder), card_store(spark, folder))
 

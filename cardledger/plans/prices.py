@@ -98,6 +98,12 @@ def price_history_merge(spark: SparkSession, folder: str, history_dir: str | Non
     return spark.read.parquet(target).select("uuid", "price_date", "price", "source_feed")
 
 
+def price_history_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-over-day price changes of every printing's merged daily history."""
+    history = prices.merge_history(prices.history_entries(price_feed(spark, folder)))
+    return prices.history_changes(history)
+
+
 def append_to_history(spark: SparkSession, history_dir: str, feed: DataFrame) -> None:
     """Merge one or more feed files into the stored history, touching only their days."""
     new = prices.history_entries(feed)

@@ -42,6 +42,7 @@ QUERIES = {
     "preview_rows": lists.preview_rows,
     "list_purchase_cost": lists.list_purchase_cost,
     "card_demand": lists.card_demand,
+    "list_purchase_cost_sets_formats": lists.list_purchase_cost_sets_formats,
     "approx_distinct_list_names": lists.approx_distinct_list_names,
     "approx_top_names": lists.approx_top_names,
     "resolve_unknown_names": lists.resolve_unknown_names,
@@ -55,6 +56,7 @@ QUERIES = {
     "add_column": catalog.add_column,
     "export_json": catalog.export_json,
     "set_link_components": catalog.set_link_components,
+    "set_release_value": catalog.set_release_value,
     "average_prices": prices.average_prices,
     "price_points": prices.price_points,
     "stamp_prices": prices.stamp_prices,
@@ -65,6 +67,7 @@ QUERIES = {
     "daily_price_index": prices.daily_price_index,
     "price_changes": prices.price_changes,
     "price_history_merge": prices.price_history_merge,
+    "price_history_changes": prices.price_history_changes,
     "price_imputation": prices.price_imputation,
     "load_catalog": jobs.load_catalog,
     "refresh_catalog": jobs.refresh_catalog,
