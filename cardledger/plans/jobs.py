@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.text import format_price, parse_filter
 from cardledger.operators import catalog, lists, prices, ranking, reports
-from cardledger.operators.skew import ordered_positions
+from cardledger.operators.skew import materialize, ordered_positions
 from cardledger.plans.params import (
     EXAMPLE_AS_OF,
     FIRST_CATALOG_FEED,
@@ -56,7 +56,9 @@ def _write_reports(store: TableStore):
 
 def _load(spark: SparkSession, store: TableStore, catalog_feed: DataFrame, feed: DataFrame,
           as_of: str, replace: bool) -> DataFrame:
-    flat = catalog.flatten_sets(catalog_feed)
+    # The flattened feed feeds the counts, the upsert and the rejects: parse
+    # the JSON once into the shared checkpoint folder and read that thrice.
+    flat = materialize(catalog.flatten_sets(catalog_feed), "flat_cards")
     old_cards = store.read("cards", CARD_SCHEMA)
     counts = catalog.load_counts(old_cards, flat).first()
     staged: dict[str, str] = {}
