@@ -27,8 +27,16 @@ PRICE_DOC = T.StructType(
 
 
 def _read(spark: SparkSession, paths, schema: T.StructType, whole_documents: bool,
-          pattern: str | None) -> DataFrame:
+          pattern: str | None, skip_corrupt_files: bool = False) -> DataFrame:
+    """Feed documents with their file path; invalid JSON fails the read.
+
+    ``skip_corrupt_files`` skips files that cannot be read at all (such as a
+    truncated gzip archive) instead of failing, as a folder scan of many
+    downloaded feeds wants.
+    """
     reader = spark.read.schema(schema).option("mode", "FAILFAST").option("multiLine", whole_documents)
+    if skip_corrupt_files:
+        reader = reader.option("ignoreCorruptFiles", "true")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     paths = [paths] if isinstance(paths, str) else list(paths)
@@ -36,9 +44,9 @@ def _read(spark: SparkSession, paths, schema: T.StructType, whole_documents: boo
 
 
 def read_catalog_feed(spark: SparkSession, paths, whole_documents: bool = False,
-                      pattern: str | None = None) -> DataFrame:
+                      pattern: str | None = None, skip_corrupt_files: bool = False) -> DataFrame:
     """Catalog feed files as ``feed_file, set_key, code, name, release_date, type, cards``."""
-    docs = _read(spark, paths, CATALOG_DOC, whole_documents, pattern)
+    docs = _read(spark, paths, CATALOG_DOC, whole_documents, pattern, skip_corrupt_files)
     sets = docs.select("feed_file", F.explode("data").alias("set_key", "s"))
     return sets.select(
         "feed_file",
@@ -52,9 +60,9 @@ def read_catalog_feed(spark: SparkSession, paths, whole_documents: bool = False,
 
 
 def read_price_feed(spark: SparkSession, paths, whole_documents: bool = False,
-                    pattern: str | None = None) -> DataFrame:
+                    pattern: str | None = None, skip_corrupt_files: bool = False) -> DataFrame:
     """Price feed files as ``feed_file, uuid, paper``."""
-    docs = _read(spark, paths, PRICE_DOC, whole_documents, pattern)
+    docs = _read(spark, paths, PRICE_DOC, whole_documents, pattern, skip_corrupt_files)
     return docs.select("feed_file", F.explode("data").alias("uuid", "v")).select(
         "feed_file", "uuid", F.col("v.paper").alias("paper")
     )

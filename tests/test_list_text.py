@@ -140,3 +140,22 @@ def test_scan_list_files_empty_and_breaks(spark):
     assert rows["one"] == [(1, "")]
     assert sorted(rows["mixed"]) == [(i + 1, t.strip()) for i, t in enumerate(MIXED.splitlines())]
 
+
+
+def test_names_relations_keep_duplicates_and_price_like_lists(spark):
+    from cardledger.operators import lists as list_ops
+    from cardledger.sources.names import entries_from_arrays, names_view
+
+    arrays = spark.createDataFrame(
+        [("a", ["Moor", "moor", None, "Zed"]), ("b", []), ("c", None)], "deck string, cards array<string>"
+    )
+    got = sorted(map(tuple, entries_from_arrays(arrays, "deck", "cards").collect()))
+    assert got == [("a", 1, "Moor", 1), ("a", 2, "moor", 1), ("a", 4, "Zed", 1)]
+    typed = names_view(spark, ["Zed", "Zed", "Nobody"], "typed_names")
+    assert spark.sql("SELECT count(*) FROM typed_names").first()[0] == 3
+    cards = spark.createDataFrame([("z1", "Zed", "S1", "Set 1")], "uuid string, name string, set_code string, set_name string")
+    assert list_ops.match_names(typed, cards).count() == 2
+    with pytest.raises(ValueError):
+        names_view(spark, ["Zed"], "bad name; DROP")
+    with pytest.raises(ValueError):
+        names_view(spark, ["Zed"], "x" * 65)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from cardledger import schemas
@@ -109,3 +111,20 @@ def test_feed_json_round_trip(spark, sf0001, scratch):
     price_lines(feed).write.partitionBy("feed_file").text(f"{scratch}/prices")
     pback = read_price_feed(spark, f"{scratch}/prices")
     assert pback.count() == feed.count()
+
+
+def test_feed_folder_skips_a_truncated_archive_only_when_asked(spark, sf0001, scratch):
+    import gzip
+    import os
+
+    sets = catalog_sets(spark, sf0001)
+    catalog_lines(sets).select("value").coalesce(1).write.option("compression", "gzip").text(f"{scratch}/feeds")
+    good = [f for f in os.listdir(f"{scratch}/feeds") if f.endswith(".gz")][0]
+    # A made-up truncated download: the first half of a valid archive.
+    data = gzip.compress(b'{"data": {}}\n' * 5000)
+    with open(f"{scratch}/feeds/part-truncated.txt.gz", "wb") as out:
+        out.write(data[: len(data) // 2])
+    skipped = read_catalog_feed(spark, f"{scratch}/feeds", pattern="*.gz", skip_corrupt_files=True)
+    assert skipped.count() == read_catalog_feed(spark, f"{scratch}/feeds/{good}").count()
+    with pytest.raises(Exception):
+        read_catalog_feed(spark, f"{scratch}/feeds", pattern="*.gz").count()
