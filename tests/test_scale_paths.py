@@ -9,6 +9,7 @@ from __future__ import annotations
 import itertools
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -141,6 +142,28 @@ def test_similar_lists_matches_all_pairs(spark):
     assert ("a", "h") in got
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.75])
+def test_similar_lists_low_thresholds_with_salting(spark, threshold):
+    rng = random.Random(17)
+    vocab = [f"Card {i}" for i in range(40)]
+    core = vocab[:12]
+    made = {}
+    for k in range(30):
+        extra = rng.sample(vocab[12:], rng.randint(0, 8))
+        made[f"l{k:02d}"] = rng.sample(core, rng.randint(8, 12)) + extra
+    got = {
+        (r.list_a, r.list_b): r.shared
+        for r in similarity.similar_lists(_entries(spark, made), threshold, hot_key_rows=5).collect()
+    }
+    keys = {k: {n.lower() for n in v} for k, v in made.items()}
+    want = {}
+    for x, y in itertools.combinations(sorted(keys), 2):
+        a, b = keys[x], keys[y]
+        if len(a) >= 10 and len(b) >= 10 and len(a & b) >= threshold * len(a | b):
+            want[(x, y)] = len(a & b)
+    assert want and got == want
+
+
 def _lev(a: str, b: str) -> int:
     prev = list(range(len(b) + 1))
     for i, ca in enumerate(a, 1):
