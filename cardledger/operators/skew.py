@@ -36,7 +36,10 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 # Target number of output rows per salt bucket. A key whose estimated join
 # output (its rows on the large side, weighted, times its rows on the other
 # side) exceeds this is split into ceil(output / target) buckets. At most
-# output / target keys can qualify, which bounds the broadcast hot-key table.
+# output / target keys can qualify. The hot-key table is not forced into a
+# broadcast: adaptive execution measures it once computed and broadcasts it
+# only under its broadcast threshold, else it sort-merge joins it and splits
+# skewed partitions.
 HOT_KEY_ROWS = 250_000
 
 
@@ -77,7 +80,7 @@ def salted_join(big: DataFrame, small: DataFrame, key: str | list[str], row_id:
     keys = [key] if isinstance(key, str) else list(key)
     if hot_key_rows is None:
         return big.join(small, keys, how)
-    hot = F.broadcast(hot_keys(big, small, keys, hot_key_rows, weight))
+    hot = hot_keys(big, small, keys, hot_key_rows, weight)
     salted_big = big.join(hot, keys, "left").withColumn(
         "_salt",
         F.when(
