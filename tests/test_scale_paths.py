@@ -179,7 +179,9 @@ def test_resolve_unknown_names_matches_brute_force(spark):
     cards = spark.createDataFrame(
         [(f"u{i}", n, "S", "Set") for i, n in enumerate(catalog_names)], "uuid string, name string, set_code string, set_name string"
     )
-    asked = ["Red Cg", "Blu Pen", "æther vial", "Xyz Qqq", "Ahs", "green gear", "Rod Cog"]
+    # Made-up junk: one very long line and one just past the longest catalog name.
+    asked = ["Red Cg", "Blu Pen", "æther vial", "Xyz Qqq", "Ahs", "green gear", "Rod Cog",
+             "Red Cog " * 400, "Green Gears!!"]
     entries = _entries(spark, {"l": asked})
     got = {r.name_key: (r.entries, r.suggestion, r.distance) for r in
            similarity.resolve_unknown_names(entries, cards).collect()}
