@@ -401,6 +401,36 @@ def list_purchase_cost(entries: DataFrame, cards: DataFrame, prices: DataFrame,
     )
 
 
+def list_value_history(entries: DataFrame, cards: DataFrame, history: DataFrame,
+                       hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+    """Per list and day of a daily price history: the list's value at that day's prices.
+
+    ``history`` holds ``uuid, price_date, price``. A list's rows are its
+    copies times matching printings, as in list pricing; on a day, a row is
+    worth its printing's price that day, and rows whose printing has no price
+    that day count for nothing and are not ``priced_rows``. Both sides are
+    reduced before they meet: entries to copies per (list, name key), prices
+    to a sum and a count per (name key, day), so the join yields one row per
+    list, key and day and hot keys are salted.
+    """
+    q = F.col("quantity").cast("long")
+    per_list_key = (
+        keyed_entries(entries).where(F.col("quantity") > 0)
+        .groupBy("list_path", "name_key").agg(F.sum(q).alias("_q"))
+    )
+    daily = catalog_keys(cards).select("uuid", "name_key").join(
+        history.select("uuid", "price_date", "price"), "uuid"
+    )
+    per_key_day = daily.groupBy("name_key", "price_date").agg(
+        F.sum("price").alias("_sum"), F.count(F.lit(1)).alias("_priced")
+    )
+    j = salted_join(per_list_key, per_key_day, "name_key", ["list_path"], "inner", hot_key_rows)
+    return j.groupBy("list_path", "price_date").agg(
+        F.sum(F.col("_q") * F.col("_sum")).alias("list_value"),
+        F.sum(F.col("_q") * F.col("_priced")).alias("priced_rows"),
+    )
+
+
 def card_demand(entries: DataFrame, cards: DataFrame) -> DataFrame:
     """Per name key: copies requested, lists requesting it, and whether it is known.
 

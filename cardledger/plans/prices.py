@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.operators import catalog, imputation, prices
+from cardledger.operators import catalog, imputation, lists, prices
 from cardledger.plans.catalog import seeded_store
 from cardledger.plans.params import (
     EXAMPLE_AS_OF,
@@ -14,7 +14,7 @@ from cardledger.plans.params import (
     LATER_PRICE_FEED,
 )
 from cardledger.session import scratch_path
-from cardledger.sources.tables import card_store, catalog_sets, price_feed, price_store
+from cardledger.sources.tables import card_store, catalog_sets, deck_lines, price_feed, price_store
 
 
 def _feed_files(day: str) -> tuple[str, str]:
@@ -104,6 +104,13 @@ def price_history_changes(spark: SparkSession, folder: str) -> DataFrame:
     return prices.history_changes(history)
 
 
+def list_value_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Value of every list of the corpus per day of the merged daily price history."""
+    history = prices.merge_history(prices.history_entries(price_feed(spark, folder)))
+    entries = lists.parse_list_entries(deck_lines(spark, folder))
+    return lists.list_value_history(entries, card_store(spark, folder), history)
+
+
 def append_to_history(spark: SparkSession, history_dir: str, feed: DataFrame) -> None:
     """Merge one or more feed files into the stored history, touching only their days."""
     new = prices.history_entries(feed)
