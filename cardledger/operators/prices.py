@@ -248,3 +248,15 @@ def history_changes(history: DataFrame) -> DataFrame:
         F.lag("price_date").over(w).alias("previous_date"),
         F.lag("price").over(w).alias("previous_price"),
     ).withColumn("change", F.col("price") - F.col("previous_price"))
+
+
+def set_price_trend(history: DataFrame, cards: DataFrame) -> DataFrame:
+    """Per set code and day of a daily price history: priced printings and their mean price.
+
+    Only printings of the card table count. One aggregation, combined on the
+    map side, so a set holding a third of all rows costs no more than others.
+    """
+    joined = history.select("uuid", "price_date", "price").join(cards.select("uuid", "set_code"), "uuid")
+    return joined.groupBy("set_code", "price_date").agg(
+        F.count(F.lit(1)).alias("priced_printings"), F.avg("price").alias("mean_price")
+    )

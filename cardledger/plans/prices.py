@@ -111,6 +111,12 @@ def list_value_history(spark: SparkSession, folder: str) -> DataFrame:
     return lists.list_value_history(entries, card_store(spark, folder), history)
 
 
+def set_price_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Priced printings and mean price per set and day of the merged daily price history."""
+    history = prices.merge_history(prices.history_entries(price_feed(spark, folder)))
+    return prices.set_price_trend(history, card_store(spark, folder))
+
+
 def append_to_history(spark: SparkSession, history_dir: str, feed: DataFrame) -> None:
     """Merge one or more feed files into the stored history, touching only their days."""
     new = prices.history_entries(feed)

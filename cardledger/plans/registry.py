@@ -69,6 +69,7 @@ QUERIES = {
     "price_history_merge": prices.price_history_merge,
     "price_history_changes": prices.price_history_changes,
     "list_value_history": prices.list_value_history,
+    "set_price_trend": prices.set_price_trend,
     "price_imputation": prices.price_imputation,
     "load_catalog": jobs.load_catalog,
     "refresh_catalog": jobs.refresh_catalog,
