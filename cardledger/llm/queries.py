@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import bpe, mixing, top_k
+from cardledger.llm import bpe, line_dedup, mixing, set_join, top_k
 from cardledger.sources.tables import read_table
 
 
@@ -40,3 +40,24 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_documents(documents, cycled_weights).select(
         "doc_id", "size", "source_size", "target", (F.col("repeats") * F.col("size")).alias("taken"), "repeats"
     )
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, which of its lines repeat an earlier line of the corpus, exactly or nearly."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = line_dedup.repeated_lines(documents)
+    by_document = found.groupBy(F.col("id").alias("doc_id")).agg(
+        F.array_sort(F.collect_list(F.when(~F.col("first"), F.col("line_no")))).alias("removed_lines"),
+        F.array_sort(F.collect_set("class")).alias("classes"),
+    )
+    none = F.array()
+    return documents.select("doc_id").join(by_document, "doc_id", "left").select(
+        "doc_id",
+        F.coalesce("removed_lines", none.cast("array<int>")).alias("removed_lines"),
+        F.coalesce("classes", none.cast("array<bigint>")).alias("classes"),
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near copies (word 5-grams, Jaccard 0.8) and its number of similar documents."""
+    return set_join.similar_documents(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
