@@ -16,10 +16,8 @@ from pyspark.sql import functions as F
 
 from cardledger.session import checkpoint_dir
 
-MAX_ROUNDS = 200
 
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component`` (smallest node of its component) for every node.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` of the
@@ -29,23 +27,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
     labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         via_edges = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label"
         )
         lowered = labels.unionByName(via_edges).groupBy("node").agg(F.min("label").alias("label"))
-        parent = lowered.select(F.col("node").alias("label"), F.col("label").alias("_jump"))
+        # One row per label: a giant component is looked up once, not once per node.
+        parent = lowered.join(lowered.select(F.col("label").alias("node")).distinct(), "node").select(
+            F.col("node").alias("label"), F.col("label").alias("_jump")
+        )
         jumped = lowered.join(parent, "label", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label")
         )
         jumped = jumped.checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
+        moved = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old"))
         labels = jumped
-        if changed == 0:
+        if moved.isEmpty():
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
