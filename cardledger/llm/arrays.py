@@ -48,9 +48,11 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         at = end
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, letters: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for every word, and the n + 1 bounds of each row's words.
 
+    ``letters`` hashes only that many first bytes of each word.
+
     A word is a run of ASCII letters, digits and non-ASCII characters; case doesn't count.
     """
     data, bounds = text_bytes(pc.utf8_lower(pc.fill_null(column, "")))
@@ -67,6 +69,8 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     place = at - starts[word]
     powers = np.cumprod(np.full(int(place.max()) + 1, _BASE, np.uint64))
     values = (data[at].astype(np.uint64) + np.uint64(1)) * powers[place]
+    if letters:
+        values[place >= letters] = 0
     hashes = np.add.reduceat(values, np.flatnonzero(first[at]))
     return mix(hashes), np.searchsorted(starts, bounds)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import bpe, line_dedup, mixing, set_join, top_k
+from cardledger.llm import bpe, line_dedup, mixing, set_join, top_k, toxicity
 from cardledger.sources.tables import read_table
 
 
@@ -61,3 +61,12 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near copies (word 5-grams, Jaccard 0.8) and its number of similar documents."""
     return set_join.similar_documents(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, judged by labelled documents outside the held-out fifth."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    index = toxicity.learn(toxicity.labelled_examples(documents, read_table(spark, folder, "labels")))
+    return toxicity.score_documents(documents, index).select(
+        "doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"
+    )
