@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import bpe, line_dedup, mixing, set_join, top_k, toxicity
+from cardledger.llm import bpe, line_dedup, mixing, nearest, set_join, top_k, toxicity
 from cardledger.sources.tables import read_table
 
 
@@ -70,3 +70,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_documents(documents, index).select(
         "doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"
     )
+
+
+def nearest_by_cosine(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest neighbours found for every fiftieth embedding among all others."""
+    rows = nearest.usable_vectors(read_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    return nearest.nearest_neighbours(rows.where("id % 50 = 0"), rows, 5).withColumnRenamed("id", "vec_id")

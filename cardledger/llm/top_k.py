@@ -63,7 +63,7 @@ def _tiles(batches: Iterator[pa.RecordBatch], ids: np.ndarray, queries: np.ndarr
             yield found, integer_scores(queries, vectors(part.column(1))), ids[:, None] != found[None, :]
 
 
-def _query_blocks(queries: DataFrame, size: int):
+def query_blocks(queries: DataFrame, size: int):
     """Blocks of queries in the order of their ids; rows that share an id stand as the smallest vector."""
     single = queries.groupBy("id").agg(F.min("vector").alias("vector"))
     last = None
@@ -150,7 +150,7 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, query_bl
     """
     spark = candidates.sparkSession
     results = []
-    for ids, block in _query_blocks(queries, query_block):
+    for ids, block in query_blocks(queries, query_block):
         least = _kth_scores(spark, candidates, ids, block, k)
 
         def best(batches, ids=ids, block=block, least=least):
