@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import bpe, line_dedup, mixing, nearest, set_join, top_k, toxicity
+from cardledger.llm import bpe, licences, line_dedup, mixing, nearest, set_join, top_k, toxicity
 from cardledger.sources.tables import read_table
 
 
@@ -76,3 +76,13 @@ def nearest_by_cosine(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 nearest neighbours found for every fiftieth embedding among all others."""
     rows = nearest.usable_vectors(read_table(spark, folder, "embeddings"), "vec_id", "embedding")
     return nearest.nearest_neighbours(rows.where("id % 50 = 0"), rows, 5).withColumnRenamed("id", "vec_id")
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence families that every document names, with the lines that name them."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = licences.licence_notices(documents, licences.train(documents)).groupBy(F.col("id").alias("doc_id")).agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "family", "probability", "overlap"))).alias("notices")
+    )
+    families = F.array_sort(F.array_distinct(F.transform(F.coalesce("notices", F.array()), lambda n: n["family"])))
+    return documents.select("doc_id").join(found, "doc_id", "left").select("doc_id", families.alias("licences"), "notices")
