@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.llm.arrays import mix, text_bytes, text_slices
-from cardledger.llm.near import exact_classes, fixed_binary, linked_groups, minhashes, sketches
+from cardledger.llm.near import exact_classes, linked_groups, minhashes, sketch_columns, sketches
 
 #: Ten bands of four: at a similarity of 0.8, 99.5% of pairs agree in one or more.
 BANDS, BAND_ROWS = 10, 4
@@ -65,9 +65,9 @@ def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(bands.ravel().view(np.int64)),
                     pa.array(np.repeat(keys, BANDS)),
                     pa.array(np.repeat(np.diff(bounds), BANDS).astype(np.int32)),
-                    fixed_binary(np.repeat(sketches(bits), BANDS, axis=0)),
+                    *(pa.array(np.repeat(column, BANDS)) for column in sketches(bits).T),
                 ],
-                ["bucket", "item", "size", "sketch"],
+                ["bucket", "item", "size", *sketch_columns(SKETCH_BITS)],
             )
 
 
@@ -91,9 +91,8 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         .where(F.col("line").rlike(r"[\p{L}\p{N}]"))
         .select("id", "line_no", F.xxhash64(normal).alias("item"), normal.alias("text"))
     )
-    near = linked_groups(
-        lines.select("item", "text").mapInArrow(_band_rows, "bucket long, item long, size int, sketch binary"), threshold
-    )
+    schema = ", ".join(["bucket long, item long, size int", *(f"{c} long" for c in sketch_columns(SKETCH_BITS))])
+    near = linked_groups(lines.select("item", "text").mapInArrow(_band_rows, schema), threshold)
     members = near.join(lines.select("item", "text"), "item").dropDuplicates(["item"]).select("grp", "item", "text")
     classes = exact_classes(members, _sets, threshold).where("links > 0").select("item", "class")
     placed = (

@@ -16,12 +16,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.llm.arrays import mix
-from cardledger.operators.graph import connected_components
+from cardledger.llm.union_find import union_find
 
 #: Items compared with each other in one piece of work.
 BLOCK = 512
@@ -49,41 +48,18 @@ def minhashes(hashes: np.ndarray, bounds: np.ndarray, bins: int) -> np.ndarray:
 
 
 def sketches(minimums: np.ndarray) -> np.ndarray:
-    """One bit of every minimum, packed: two sets agree in a bit with probability (1 + similarity) / 2."""
-    return np.packbits((minimums & np.uint64(1)).astype(np.uint8), axis=1)
+    """One bit of every minimum, 64 to a number: two sets agree in a bit with probability (1 + similarity) / 2."""
+    return np.packbits((minimums & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
 
 
-def fixed_binary(rows: np.ndarray) -> pa.Array:
-    """Rows of bytes, all of one length, as a binary column."""
-    n, width = rows.shape
-    offsets = pa.py_buffer((np.arange(n + 1, dtype=np.int32) * width).tobytes())
-    return pa.Array.from_buffers(pa.binary(), n, [None, offsets, pa.py_buffer(np.ascontiguousarray(rows).tobytes())])
-
-
-def sorted_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """The groups of a stream that is sorted by its first ``keys`` integer columns, one table each."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(keys)]
-        starts = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
-        cuts = [0, *starts.tolist(), batch.num_rows]
-        if held and any(held[0].column(i)[0].as_py() != columns[i][0] for i in range(keys)):
-            yield pa.Table.from_batches(held)
-            held = []
-        for a, b in zip(cuts, cuts[1:]):
-            held.append(batch.slice(a, b - a))
-            if b < batch.num_rows:
-                yield pa.Table.from_batches(held)
-                held = []
-    if held:
-        yield pa.Table.from_batches(held)
+def sketch_columns(bits: int) -> list[str]:
+    """Names of the columns that hold a sketch."""
+    return [f"sketch{i}" for i in range(bits // 64)]
 
 
 def _maybe_similar(a: np.ndarray, b: np.ndarray, size_a, size_b, threshold: float) -> np.ndarray:
     """Whether sketches and set sizes leave room for the similarity: four standard deviations are allowed for."""
-    bits = 8 * a.shape[-1]
+    bits = 64 * a.shape[-1]
     agree = bits - np.bitwise_count(a ^ b).sum(-1, dtype=np.int64)
     smaller, larger = np.minimum(size_a, size_b), np.maximum(size_a, size_b)
     margin = 4 * np.sqrt(0.36 / bits + 0.16 / np.clip(smaller, 1, bits))
@@ -107,8 +83,8 @@ def _bucket_links(sketch: np.ndarray, size: np.ndarray, threshold: float) -> Ite
 def linked_groups(rows: DataFrame, threshold: float) -> DataFrame:
     """``item, grp`` for every item that may be similar to another one in some bucket.
 
-    ``rows`` holds ``bucket long, item long, size int, sketch binary``. Repeated
-    rows count once.
+    ``rows`` holds ``bucket long, item long, size int`` and the columns of a
+    sketch. Repeated rows count once.
     """
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,9 +92,8 @@ def linked_groups(rows: DataFrame, threshold: float) -> DataFrame:
             bucket, item, size = (table.column(i).to_numpy() for i in range(3))
             new = np.ones(len(bucket), dtype=bool)
             new[1:] = (bucket[1:] != bucket[:-1]) | (item[1:] != item[:-1])
-            data = b"".join(table.column(3).filter(pa.array(new)).to_pylist())
             bucket, item, size = bucket[new], item[new], size[new]
-            sketch = np.frombuffer(data, np.uint8).reshape(len(bucket), -1)
+            sketch = np.stack([table.column(i).to_numpy()[new] for i in range(3, table.num_columns)], 1).view(np.uint64)
             starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
             counts = np.diff(np.r_[starts, len(bucket)])
             pairs = starts[counts == 2]
@@ -132,11 +107,8 @@ def linked_groups(rows: DataFrame, threshold: float) -> DataFrame:
                     b.append(item[j])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["src", "dst"])
 
-    edges = (
-        rows.repartition("bucket").sortWithinPartitions("bucket", "item").mapInArrow(linked, "src long, dst long").distinct()
-    ).checkpoint()
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    return connected_components(nodes, edges).select(F.col("node").alias("item"), F.col("component").alias("grp"))
+    links = rows.repartition("bucket").sortWithinPartitions("bucket", "item").mapInArrow(linked, "src long, dst long")
+    return union_find(links).withColumnRenamed("root", "grp")
 
 
 def whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -160,6 +132,10 @@ def whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def similarities(sets: list[np.ndarray]) -> np.ndarray:
     """Exact Jaccard similarity of all pairs of sets; sets hold distinct numbers. Empty sets are like nothing."""
+    if len(sets) == 2:
+        both = np.sort(np.concatenate(sets))
+        common = np.count_nonzero(both[1:] == both[:-1])
+        return np.full((2, 2), common / max(len(both) - common, 1))
     size = np.array([len(s) for s in sets], dtype=np.float64)
     owner = np.repeat(np.arange(len(sets)), size.astype(np.int64))
     _, value, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -192,33 +168,39 @@ def exact_classes(members: DataFrame, to_sets: Callable[[pa.Array], list[np.ndar
         members.join(counts, "grp")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("grp", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "item", "text")
+        .select(F.xxhash64("grp", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
+                (F.col("own") == F.col("other")).alias("within"), "own", "item", "text", "blocks")
     )
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in sorted_groups(batches, 3):
-            low, high = table.column(1)[0].as_py(), table.column(2)[0].as_py()
-            own, item = table.column(3).to_numpy(), table.column(4).to_numpy()
-            alike = similarities(to_sets(pc.cast(table.column(5), pa.large_string()).combine_chunks())) >= threshold
-            np.fill_diagonal(alike, False)
-            if low != high:
-                alike &= own[:, None] != own[None, :]
-            root = item.copy()
-            while True:
-                lower = np.minimum(root, np.where(alike, root[None, :], np.iinfo(np.int64).max).min(1))
-                if (lower == root).all():
-                    break
-                root = lower
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(item), pa.array(root), pa.array(alike.sum(1), pa.int64())], ["item", "root", "links"]
-            )
+        for table in whole_buckets(batches):
+            cell, own, items = (table.column(i).to_numpy() for i in (0, 2, 3))
+            sets = to_sets(table.column(4).cast(pa.large_string()).combine_chunks())
+            within = table.column(1).to_numpy()
+            starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]]).tolist()
+            roots, links = items.copy(), np.zeros(len(items), np.int64)
+            for a, b in zip(starts, [*starts[1:], len(cell)]):
+                alike = similarities(sets[a:b]) >= threshold
+                np.fill_diagonal(alike, False)
+                if not within[a]:
+                    alike &= own[a:b, None] != own[None, a:b]
+                links[a:b] = alike.sum(1)
+                while links[a:b].any():
+                    lower = np.where(alike, roots[None, a:b], roots[a:b, None]).min(1)
+                    lower = np.minimum(lower, roots[a:b])
+                    if (lower == roots[a:b]).all():
+                        break
+                    roots[a:b] = lower
+            made = [pa.array(items), pa.array(roots), pa.array(links), table.column(5).combine_chunks()]
+            yield pa.RecordBatch.from_arrays(made, ["item", "root", "links", "blocks"])
 
     found = (
-        cells.repartition("grp", "low", "high").sortWithinPartitions("grp", "low", "high")
-        .mapInArrow(compared, "item long, root long, links long").checkpoint()
+        cells.repartition("cell").sortWithinPartitions("cell")
+        .mapInArrow(compared, "item long, root long, links long, blocks int").checkpoint()
     )
-    classes = connected_components(
-        found.select(F.col("item").alias("node")), found.select(F.col("item").alias("src"), F.col("root").alias("dst"))
+    totals = found.groupBy("item").agg(F.sum("links").alias("links"), F.min("root").alias("root"))
+    # A group that was compared in one piece has its classes already.
+    across = union_find(found.where("blocks > 1").select(F.col("item").alias("src"), F.col("root").alias("dst")))
+    return totals.join(across.withColumnRenamed("root", "class"), "item", "left").select(
+        "item", F.coalesce("class", "root").alias("class"), "links"
     )
-    links = found.groupBy("item").agg(F.sum("links").alias("links"))
-    return links.join(classes, links.item == classes.node).select("item", F.col("component").alias("class"), "links")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.llm.arrays import mix, text_slices, word_hashes, word_shingles
-from cardledger.llm.near import exact_classes, fixed_binary, linked_groups, minhashes, sketches
+from cardledger.llm.near import exact_classes, linked_groups, minhashes, sketch_columns, sketches
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -84,10 +84,10 @@ def _paths(runs: int):
                         batch.column(0).slice(start, len(texts)),
                         pa.array(keys),
                         pa.array(sizes.astype(np.int32)),
-                        fixed_binary(bits),
+                        *map(pa.array, bits.T),
                         pa.array(buckets, _BUCKETS),
                     ],
-                    ["id", "item", "size", "sketch", "buckets"],
+                    ["id", "item", "size", *sketch_columns(SKETCH_BITS), "buckets"],
                 )
 
     return paths
@@ -109,12 +109,14 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     are one document with the words of either.
     """
     documents = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    schema = "id long, item long, size int, sketch binary, buckets array<struct<bucket:long,inner:array<long>>>"
+    bits = sketch_columns(SKETCH_BITS)
+    schema = ", ".join(["id long, item long, size int", *(f"{c} long" for c in bits)])
+    schema += ", buckets array<struct<bucket:long,inner:array<long>>>"
     found = documents.mapInArrow(_paths(runs_for(recall, threshold)), schema).checkpoint()
     # Equal texts meet once: their first document stands for all.
     texts = found.where("size > 0").groupBy("item").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    single = found.join(texts.select("id"), "id").select("item", "size", "sketch", F.explode("buckets").alias("b"))
-    rows = single.select("b.bucket", "item", "size", "sketch", "b.inner")
+    single = found.join(texts.select("id"), "id").select("item", "size", *bits, F.explode("buckets").alias("b"))
+    rows = single.select("b.bucket", "item", "size", *bits, "b.inner")
     large = rows.groupBy("bucket").count().where(F.col("count") > large_bucket).select("bucket").checkpoint()
     if not large.isEmpty():
         split = rows.join(large, "bucket").withColumn("bucket", F.explode("inner"))
