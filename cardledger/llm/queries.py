@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import bpe, licences, line_dedup, mixing, nearest, set_join, top_k, toxicity
+from cardledger.llm import bpe, language_model, licences, line_dedup, mixing, nearest, set_join, top_k, toxicity
 from cardledger.sources.tables import read_table
 
 
@@ -86,3 +86,9 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     )
     families = F.array_sort(F.array_distinct(F.transform(F.coalesce("notices", F.array()), lambda n: n["family"])))
     return documents.select("doc_id").join(found, "doc_id", "left").select("doc_id", families.alias("licences"), "notices")
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely the words of every document are in their surroundings, by a network trained on all documents."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return language_model.score_documents(documents, language_model.train(documents)).withColumnRenamed("id", "doc_id")
