@@ -26,7 +26,8 @@ WIDTH = 16
 ROUNDS = 2
 #: One word in this many is masked in each round.
 MASKED = 12
-BATCH = 2048
+#: Words scored at once, and words in one step of training.
+BATCH, STEP = 2048, 256
 RATE = 0.1
 
 
@@ -129,8 +130,8 @@ def train(documents: DataFrame, text_col: str = "text", rounds: int = ROUNDS) ->
                 for _, part in text_slices(batch.column(0)):
                     word, context, _ = _windows(own, part)
                     masked = np.flatnonzero(np.arange(len(word)) % MASKED == turn)
-                    for i in range(0, len(masked), BATCH):
-                        own.step(context[masked[i : i + BATCH]], word[masked[i : i + BATCH]], seen)
+                    for i in range(0, len(masked), STEP):
+                        own.step(context[masked[i : i + STEP]], word[masked[i : i + STEP]], seen)
                     steps += len(masked)
             bias = np.zeros((-(-len(own.bias) // WIDTH), WIDTH))
             bias.ravel()[: len(own.bias)] = own.bias

@@ -156,9 +156,9 @@ def mix_documents(documents: DataFrame, weights: Callable[[list], list], share:
     documents = documents.drop(*(c for c in new if c != sources_col))
     members = F.array_sort(F.array_distinct(F.coalesce(F.col(sources_col), F.array().cast("array<string>"))))
     sized = documents.select(
-        members.alias("members"), word_count(F.col(text_col)).alias("size"), _order(id_col, seed).alias("place")
+        members.alias("_mix_members"), word_count(F.col(text_col)).alias("size"), _order(id_col, seed).alias("place")
     ).checkpoint()
-    capacity = {tuple(r.members): r["size"] for r in sized.groupBy("members").agg(F.sum("size").alias("size")).collect()}
+    capacity = {tuple(r["_mix_members"]): r["size"] for r in sized.groupBy("_mix_members").agg(F.sum("size").alias("size")).collect()}
     sizes: dict = defaultdict(int)
     for pattern, words in capacity.items():
         for source in pattern:
@@ -174,17 +174,17 @@ def mix_documents(documents: DataFrame, weights: Callable[[list], list], share:
         (list(p), i, int(whole[p]), int(sum(sizes[s] for s in p)), float(sum(targets[s] for s in p)))
         for p, i in numbers.items()
     ]
-    schema = "members array<string>, pattern int, whole int, source_size long, target double"
+    schema = "_mix_members array<string>, pattern int, _mix_whole int, source_size long, target double"
     spark = documents.sparkSession
     # One row per pattern, all of which the driver has just held.
     patterns = F.broadcast(spark.createDataFrame(plan, schema))
-    placed = sized.join(patterns.select("members", "pattern"), "members").select("pattern", "size", "place")
+    placed = sized.join(patterns.select("_mix_members", "pattern"), "_mix_members").select("pattern", "size", "place")
     start = _partial_repetition(placed, {p: words for p, words in rest.items() if words})
-    ends = F.broadcast(spark.createDataFrame([(p, start.get(p, 0)) for p in rest], "pattern int, upto long"))
+    ends = F.broadcast(spark.createDataFrame([(p, start.get(p, 0)) for p in rest], "pattern int, _mix_upto long"))
     return (
-        documents.withColumn("members", members)
-        .join(patterns.join(ends, "pattern"), "members", "left")
+        documents.withColumn("_mix_members", members)
+        .join(patterns.join(ends, "pattern").drop("pattern"), "_mix_members", "left")
         .withColumn("size", word_count(F.col(text_col)))
-        .withColumn("repeats", F.coalesce(F.col("whole") + (_order(id_col, seed) < F.col("upto")).cast("int"), F.lit(0)))
-        .drop("members", "pattern", "whole", "upto")
+        .withColumn("repeats", F.coalesce(F.col("_mix_whole") + (_order(id_col, seed) < F.col("_mix_upto")).cast("int"), F.lit(0)))
+        .drop("_mix_members", "_mix_whole", "_mix_upto")
     )
