@@ -17,7 +17,6 @@ import argparse
 import datetime as dt
 import sys
 
-from cardledger.operators import lists
 from cardledger.plans import jobs
 from cardledger.plans.registry import QUERIES
 from cardledger.session import build_session
@@ -74,10 +73,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "export-lists":
         store = TableStore(spark, args.tables)
         files = list_files.read_list_files(spark, args.lists)
-        entries = lists.parse_list_entries(list_files.scan_list_files(files))
-        rows = jobs.list_export_rows(entries, store.read("cards"), store.read("prices"), args.sets, args.formats)
-        jobs.write_text_per_group(rows.select("file_name", "row_pos", "line"), "file_name", ["row_pos"], args.out)
-        lists.list_coverage(entries, store.read("cards")).show(truncate=False)
+        lines, out = list_files.scan_list_files(files), args.out.rstrip("/")
+        jobs.write_list_exports(lines, store.read("cards"), store.read("prices"), out, args.sets, args.formats)
+        for summary in ("previews", "value_stats", "coverage"):
+            spark.read.parquet(f"{out}/{summary}").show(truncate=False)
     elif args.command == "query":
         QUERIES[args.name](spark, args.data).show(args.show, truncate=False)
     return 0

@@ -15,7 +15,8 @@ from cardledger.functions.text import name_key
 from cardledger.operators import merge
 from cardledger.schemas import CARD_COLUMNS, CARD_FIELDS
 
-LOCATOR = ["set_key", "card_pos"]
+#: What decides between rows of one printing: the later feed, then set key and position.
+LOCATOR = ["feed_file", "set_key", "card_pos"]
 
 
 def _card_columns(card: str = "_card", collection_name: str | None = None) -> list[Column]:
@@ -78,7 +79,7 @@ def rejected(flat: DataFrame) -> DataFrame:
 
 
 def feed_winners(flat: DataFrame) -> DataFrame:
-    """Accepted cards, one per uuid: the greatest set_key, then card position, wins."""
+    """Accepted cards, one per uuid: the latest feed file, then the greatest set_key and card position, wins."""
     return merge.latest_by_key(accepted(flat), "uuid", LOCATOR, CARD_COLUMNS)
 
 
@@ -127,22 +128,23 @@ def load_counts(stored: DataFrame, flat: DataFrame) -> DataFrame:
 
 def feed_validation(sets: DataFrame) -> DataFrame:
     """Data problems of each catalog feed file, before it is loaded."""
-    cards = F.coalesce(F.col("cards"), F.array())
+    # Only these fields of the cards are read.
+    uuids, names, legalities = (F.col(f"cards.{field}") for field in ("uuid", "name", "legalities"))
+    cards = F.coalesce(uuids, F.array().cast("array<string>"))
+    unnamed = F.zip_with(uuids, names, lambda uuid, name: uuid.isNotNull() & name.isNull())
     per_set = sets.groupBy("feed_file").agg(
         F.count(F.lit(1)).alias("set_rows"),
         F.count_distinct("set_key").alias("_distinct_sets"),
         F.count(F.when(F.col("code").isNull() | (F.col("code") == ""), 1)).alias("sets_without_code"),
         F.count(F.when(F.size(cards) == 0, 1)).alias("sets_without_cards"),
         F.sum(F.size(cards)).alias("card_rows"),
-        F.sum(F.size(F.filter(cards, lambda c: c["uuid"].isNull()))).alias("cards_missing_uuid"),
-        F.sum(
-            F.size(F.filter(cards, lambda c: c["uuid"].isNotNull() & c["name"].isNull()))
-        ).alias("cards_missing_name"),
-        F.sum(F.size(F.filter(cards, lambda c: c["legalities"].isNull()))).alias("null_legalities"),
+        F.sum(F.size(F.filter(cards, lambda uuid: uuid.isNull()))).alias("cards_missing_uuid"),
+        F.sum(F.when(uuids.isNotNull(), F.size(F.filter(unnamed, lambda missing: missing)))).alias("cards_missing_name"),
+        F.sum(F.when(uuids.isNotNull(), F.size(F.filter(legalities, lambda l: l.isNull())))).alias("null_legalities"),
     )
-    uuids = sets.select("feed_file", F.explode("cards.uuid").alias("uuid")).where(F.col("uuid").isNotNull())
+    listed = sets.select("feed_file", F.explode("cards.uuid").alias("uuid")).where(F.col("uuid").isNotNull())
     repeated = (
-        uuids.groupBy("feed_file", "uuid")
+        listed.groupBy("feed_file", "uuid")
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
         .groupBy("feed_file")

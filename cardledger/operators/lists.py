@@ -41,6 +41,10 @@ _TAB_RULE = r"(?s)^([0-9]+)x\t(.*)$"
 _QTY_RULE = rf"(?sU)^([0-9]+){WS}+(.*)$"
 
 
+#: Copies of one entry that are generated at a time.
+COPY_BLOCK = 4096
+
+
 def _dropped(line: Column) -> Column:
     return (
         (line == "")
@@ -127,16 +131,35 @@ def parse_list_entries(lines: DataFrame) -> DataFrame:
     )
 
 
-def expand_quantities(entries: DataFrame) -> DataFrame:
-    """One row per requested copy; a quantity of 0 gives none."""
-    return entries.where(F.col("quantity") > 0).select(
-        "list_path",
-        "line_no",
-        F.explode(F.sequence(F.lit(1), F.col("quantity"))).alias("copy_no"),
-        "name",
+def copy_blocks(entries: DataFrame) -> DataFrame:
+    """Entries cut into blocks of at most ``COPY_BLOCK`` copies; ``_copy0`` counts the copies before a block.
+
+    Spark holds all rows that one row is expanded to, so a row must not stand
+    for a number of copies that only its writer limits. Callers put a shuffle
+    or a written table between the blocks and their expansion.
+    """
+    quantity = F.col("quantity").cast("long")
+    start = F.explode(F.sequence(F.lit(0).cast("long"), quantity - 1, F.lit(COPY_BLOCK).cast("long")))
+    return (
+        entries.where(F.col("quantity") > 0).withColumn("_copy0", start)
+        .withColumn("quantity", F.least(quantity - F.col("_copy0"), F.lit(COPY_BLOCK)).cast("int"))
     )
 
 
+def _copy_numbers() -> Column:
+    first = (F.col("_copy0") + 1).cast("int")
+    return F.explode(F.sequence(first, (F.col("_copy0") + F.col("quantity")).cast("int"))).alias("copy_no")
+
+
+def expand_quantities(entries: DataFrame) -> DataFrame:
+    """One row per requested copy; a quantity of 0 gives none.
+
+    The shuffle spreads the blocks of a large quantity over tasks.
+    """
+    blocks = copy_blocks(entries).repartition("list_path", "line_no", "_copy0")
+    return blocks.select("list_path", "line_no", _copy_numbers(), "name")
+
+
 def list_line_kinds(lines: DataFrame) -> DataFrame:
     """Per list: lines, dropped lines, lines per dialect rule, rejected lines, copies."""
     c = classify_lines(lines)
@@ -156,6 +179,11 @@ def keyed_entries(entries: DataFrame) -> DataFrame:
     return entries.withColumn("name_key", name_key("name"))
 
 
+def _keyed_once(entries: DataFrame) -> DataFrame:
+    """Entries with their name key, written once: a salted join reads them for its hot keys and for itself."""
+    return materialize(keyed_entries(entries).select("list_path", "line_no", "quantity", "name_key"), "entries")
+
+
 def catalog_keys(cards: DataFrame) -> DataFrame:
     """Printings with their name key (the catalog side of every name join)."""
     return cards.select("uuid", "name", "set_code", "set_name", name_key("name").alias("name_key"))
@@ -163,7 +191,7 @@ def catalog_keys(cards: DataFrame) -> DataFrame:
 
 def match_names(entries: DataFrame, cards: DataFrame, hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Every entry paired with every printing of the same name key."""
-    e = keyed_entries(entries).select("list_path", "line_no", "quantity", "name_key")
+    e = _keyed_once(entries)
     c = catalog_keys(cards).select("name_key", "uuid", "name", "set_code")
     return salted_join(e, c, "name_key", ["list_path", "line_no"], "inner", hot_key_rows).select(
         "list_path", "line_no", "quantity", "uuid", "name", "set_code"
@@ -178,7 +206,7 @@ def _priced_catalog(cards: DataFrame, prices: DataFrame, sets=None, formats=None
 
 
 def _positioned_entries(entries: DataFrame) -> DataFrame:
-    """Entries with a positive quantity, their name key and ``_before``.
+    """Entries with a positive quantity, in blocks of copies, with their name key and ``_before``.
 
     ``_before`` is the copies of the list's earlier lines with the same name
     key; every entry of one key matches the same printings, so it is the
@@ -189,9 +217,8 @@ def _positioned_entries(entries: DataFrame) -> DataFrame:
     e = keyed_entries(entries).where(F.col("quantity") > 0).select(
         "list_path", "line_no", "quantity", "name_key"
     )
-    return materialize(
-        bucketed_running_sum(e, ["list_path", "name_key"], "line_no", "quantity", "_before"), "entries"
-    )
+    summed = copy_blocks(bucketed_running_sum(e, ["list_path", "name_key"], "line_no", "quantity", "_before"))
+    return materialize(summed.withColumn("_before", F.col("_before") + F.col("_copy0")), "entries")
 
 
 def _ranked_catalog(cards: DataFrame, prices: DataFrame, sets=None, formats=None) -> DataFrame:
@@ -251,15 +278,14 @@ def _priced_pairs(entries: DataFrame, cards: DataFrame, prices: DataFrame, sets=
     e = _positioned_entries(entries)
     ranked = _ranked_catalog(cards, prices, sets, formats)
     names = _positioned_names(e, ranked, hot_key_rows).select("list_path", "name_key", "name", "_q", "_nbase")
-    pairs = salted_join(e, names, ["list_path", "name_key"], ["line_no"], "inner", hot_key_rows)
-    return _printing_rows(pairs, ranked, ["list_path", "line_no"], ["name"], hot_key_rows)
+    pairs = salted_join(e, names, ["list_path", "name_key"], ["line_no", "_copy0"], "inner", hot_key_rows)
+    return _printing_rows(pairs, ranked, ["list_path", "line_no", "_copy0"], ["name"], hot_key_rows)
 
 
 def _expand(pairs: DataFrame) -> DataFrame:
-    copies = F.explode(F.sequence(F.lit(1), F.col("quantity"))).alias("copy_no")
     return pairs.select(
-        "list_path", "line_no", copies, "uuid", "name", "set_code", "set_name", "price", "_start"
-    ).withColumn("row_pos", F.col("_start") + F.col("copy_no"))
+        "list_path", "line_no", _copy_numbers(), "uuid", "name", "set_code", "set_name", "price", "_start", "_copy0"
+    ).withColumn("row_pos", F.col("_start") - F.col("_copy0") + F.col("copy_no")).drop("_copy0")
 
 
 def priced_rows(entries: DataFrame, cards: DataFrame, prices: DataFrame, sets=None, formats=None,
@@ -299,9 +325,7 @@ def list_value_stats(entries: DataFrame, cards: DataFrame, prices: DataFrame, se
     entry: the catalog is first reduced per name key, so neither copies nor
     printings are ever materialised.
     """
-    e = keyed_entries(entries).where(F.col("quantity") > 0).select(
-        "list_path", "line_no", "quantity", "name_key"
-    )
+    e = _keyed_once(entries.where(F.col("quantity") > 0))
     per_key = per_key_prices(cards, prices, sets, formats)
     j = salted_join(e, per_key, "name_key", ["list_path", "line_no"], "inner", hot_key_rows)
     q = F.col("quantity").cast("long")
@@ -323,7 +347,7 @@ def list_value_stats(entries: DataFrame, cards: DataFrame, prices: DataFrame, se
 
 def list_coverage(entries: DataFrame, cards: DataFrame, hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Per list: copies requested, priced rows produced and entries that matched nothing."""
-    e = keyed_entries(entries).select("list_path", "line_no", "quantity", "name_key")
+    e = _keyed_once(entries)
     per_key = catalog_keys(cards).groupBy("name_key").agg(F.count(F.lit(1)).alias("_printings"))
     j = salted_join(e, per_key, "name_key", ["list_path", "line_no"], "left", hot_key_rows)
     q = F.col("quantity").cast("long")
@@ -390,7 +414,7 @@ def list_purchase_cost(entries: DataFrame, cards: DataFrame, prices: DataFrame,
         .groupBy("name_key")
         .agg(F.min("average_price").alias("_cheapest"))
     )
-    e = keyed_entries(entries).select("list_path", "line_no", "quantity", "name_key")
+    e = _keyed_once(entries)
     j = salted_join(e, cheapest, "name_key", ["list_path", "line_no"], "left", hot_key_rows)
     q = F.col("quantity").cast("long")
     has = F.col("_cheapest").isNotNull()

@@ -30,6 +30,11 @@ def distinct_rows(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["feed_file", "uuid"])
 
 
+def retail_series(feed: DataFrame) -> DataFrame:
+    """``feed_file, uuid, series``: the retail normal prices, the only part of the record that is read and shuffled."""
+    return distinct_rows(feed.select("feed_file", "uuid", F.col(RETAIL_NORMAL).alias("series")))
+
+
 def average_prices(feed: DataFrame) -> DataFrame:
     """Mean of each row's retail normal series (null when it has no value).
 
@@ -74,16 +79,17 @@ def price_points(feed: DataFrame) -> DataFrame:
 def stamp_prices(means: DataFrame, known: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
     """Non-null means of known printings, stamped with the load date.
 
-    ``means`` has ``uuid, average_price`` for one feed; ``known`` has the
-    ``uuid`` of every printing in the card table. The stamp is the load date
+    ``means`` has ``feed_file, uuid, average_price``; of several feeds, the
+    latest with a price for a printing counts. ``known`` has the ``uuid`` of
+    every printing in the card table. The stamp is the load date
     (today when not given), not an observation date.
     """
     stamp = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
     return (
         means.where(F.col("average_price").isNotNull())
         .join(known.select("uuid"), "uuid", "left_semi")
+        .groupBy("uuid").agg(F.max_by("average_price", F.struct("feed_file", "average_price")).alias("average_price"))
         .select("uuid", "average_price", stamp.alias("last_updated"))
-        .dropDuplicates(["uuid"])
     )
 
 
@@ -95,11 +101,11 @@ def upsert_prices(stored: DataFrame, stamped: DataFrame) -> DataFrame:
 def feed_validation(feed: DataFrame, known_uuids: DataFrame) -> DataFrame:
     """Per feed file: rows, repeats, unknown uuids, missing series and bad points."""
     raw = feed.groupBy("feed_file").agg(F.count(F.lit(1)).alias("feed_rows"))
-    series = F.col(RETAIL_NORMAL)
+    series = F.col("series")
     day = feed_date(F.col("feed_file"))
     keys = F.coalesce(F.map_keys(series), F.array().cast("array<string>"))
     values = F.coalesce(F.map_values(series), F.array().cast("array<double>"))
-    d = distinct_rows(feed).join(
+    d = retail_series(feed).join(
         known_uuids.select("uuid").distinct().withColumn("_known", F.lit(True)), "uuid", "left"
     )
     per = d.groupBy("feed_file").agg(
@@ -142,7 +148,7 @@ def series_stats(feed: DataFrame) -> DataFrame:
     Computed inside each row over its sorted dated points; no shuffle beyond
     dropping repeated rows.
     """
-    pts = distinct_rows(feed).select("feed_file", "uuid", _dated_points(F.col(RETAIL_NORMAL)).alias("_pts"))
+    pts = retail_series(feed).select("feed_file", "uuid", _dated_points(F.col("series")).alias("_pts"))
     pts = pts.where(F.size("_pts") > 0)
     prices = F.transform("_pts", lambda x: x["p"])
     first = F.element_at("_pts", 1)
@@ -167,7 +173,7 @@ def series_stats(feed: DataFrame) -> DataFrame:
 
 def daily_index(feed: DataFrame) -> DataFrame:
     """Per (feed_file, day): priced printings, mean and total of their prices."""
-    entries = distinct_rows(feed).select("feed_file", F.explode(F.col(RETAIL_NORMAL)).alias("_k", "price"))
+    entries = retail_series(feed).select("feed_file", F.explode("series").alias("_k", "price"))
     dated = entries.select("feed_file", valid_iso_date(F.col("_k")).alias("price_date"), "price").where(
         F.col("price_date").isNotNull()
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.prices import valid_iso_date
 from cardledger.functions.text import rarity_label
-from cardledger.operators.ranking import priced_cards
+from cardledger.operators.ranking import price_extremes, priced_cards
 
 
 def _tagged_union(cards: DataFrame, prices: DataFrame) -> DataFrame:
@@ -196,3 +196,13 @@ def price_quantiles(cards: DataFrame, prices: DataFrame, accuracy: int = 10_000)
         .agg(F.count(F.lit(1)).alias("priced"), q.alias("_q"))
         .select("set_code", "priced", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
     )
+
+
+def health_reports(cards: DataFrame, prices: DataFrame) -> dict[str, DataFrame]:
+    """The verification report and the breakdowns that go with it, by table name."""
+    return {
+        "verification_report": verification_report(cards, prices),
+        "cards_by_set": cards_by_set(cards),
+        "rarity_distribution": rarity_distribution(cards),
+        "price_extremes": price_extremes(cards, prices, 5),
+    }

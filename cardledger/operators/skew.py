@@ -44,20 +44,21 @@ HOT_KEY_ROWS = 250_000
 
 
 def hot_keys(big: DataFrame, small: DataFrame, key: str | list[str], target_rows: int,
-             weight: str | None = None) -> DataFrame:
+             weight: str | None = None, how: str = "inner") -> DataFrame:
     """Keys whose estimated join output exceeds ``target_rows``, with a bucket count.
 
     Both sides are counted per key with map-side combining; the estimate is
     (sum of ``weight`` on ``big``, or its row count) times the rows of
-    ``small``. Buckets never exceed the key's rows on ``big``.
+    ``small``, or times one where a left join keeps rows that ``small`` lacks.
+    Buckets never exceed the key's rows on ``big``.
     """
     keys = [key] if isinstance(key, str) else list(key)
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     b = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nb"), F.sum(w).alias("_wb"))
     s = small.groupBy(*keys).agg(F.count(F.lit(1)).alias("_ns"))
-    work = F.col("_wb") * F.col("_ns")
+    work = F.col("_wb") * F.coalesce(F.col("_ns"), F.lit(1))
     return (
-        b.join(s, keys)
+        b.join(s, keys, how)
         .where(work >= target_rows)
         .select(
             *keys,
@@ -80,7 +81,7 @@ def salted_join(big: DataFrame, small: DataFrame, key: str | list[str], row_id:
     keys = [key] if isinstance(key, str) else list(key)
     if hot_key_rows is None:
         return big.join(small, keys, how)
-    hot = hot_keys(big, small, keys, hot_key_rows, weight)
+    hot = hot_keys(big, small, keys, hot_key_rows, weight, how)
     salted_big = big.join(hot, keys, "left").withColumn(
         "_salt",
         F.when(

@@ -8,6 +8,7 @@ load has succeeded; a failed load leaves them current and readable.
 from __future__ import annotations
 
 import logging
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ from cardledger.plans.params import (
 )
 from cardledger.plans.catalog import seeded_store
 from cardledger.schemas import CARD_SCHEMA, PRICE_SCHEMA
-from cardledger.session import scratch_path
-from cardledger.sinks.files import CSV_HEADER, csv_line, write_single_text_file, write_text_per_group
+from cardledger.session import checkpoint_dir, scratch_path
+from cardledger.sinks.files import CSV_HEADER, csv_line, write_file_per_group, write_single_text_file
 from cardledger.sources import list_files
 from cardledger.sources.store import TableStore
 from cardledger.sources.tables import card_store, catalog_sets, deck_files, price_feed, price_store
@@ -44,13 +45,7 @@ def _write_reports(store: TableStore):
     Returns the report's single row.
     """
     cards, stored_prices = store.read("cards"), store.read("prices")
-    folders = {
-        "verification_report": store.stage(reports.verification_report(cards, stored_prices), "verification_report"),
-        "cards_by_set": store.stage(reports.cards_by_set(cards), "cards_by_set"),
-        "rarity_distribution": store.stage(reports.rarity_distribution(cards), "rarity_distribution"),
-        "price_extremes": store.stage(ranking.price_extremes(cards, stored_prices, 5), "price_extremes"),
-    }
-    store.publish(folders)
+    store.publish({name: store.stage(table, name) for name, table in reports.health_reports(cards, stored_prices).items()})
     return store.read("verification_report").first()
 
 
@@ -59,7 +54,8 @@ def _load(spark: SparkSession, store: TableStore, catalog_feed: DataFrame, feed:
     # The flattened feed feeds the counts, the upsert and the rejects: parse
     # the JSON once into the shared checkpoint folder and read that thrice.
     flat = materialize(catalog.flatten_sets(catalog_feed), "flat_cards")
-    old_cards = store.read("cards", CARD_SCHEMA)
+    # The stored table keeps its own columns, also those added to it since it was created.
+    old_cards = store.read("cards") if store.exists("cards") else store.read("cards", CARD_SCHEMA)
     counts = catalog.load_counts(old_cards, flat).first()
     staged: dict[str, str] = {}
     if counts["total"] > 0:
@@ -73,7 +69,7 @@ def _load(spark: SparkSession, store: TableStore, catalog_feed: DataFrame, feed:
         cards_new = cards_updated = cards_skipped = 0
     else:
         raise ValueError("the catalog feed has no cards")
-    stamped = prices.stamp_prices(prices.average_prices(feed).select("uuid", "average_price"),
+    stamped = prices.stamp_prices(prices.average_prices(feed),
                                   new_cards.select("uuid"), as_of)
     stamped_path = store.stage(stamped, "stamped_prices")
     if replace:
@@ -197,12 +193,20 @@ def export_csv(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     return lines
 
 
-def list_export_rows(entries: DataFrame, cards: DataFrame, stored_prices: DataFrame, sets=None,
-                     formats=None) -> DataFrame:
-    """Priced rows of every list as export rows with their file name."""
-    rows = lists.price_list(entries, cards, stored_prices, sets, formats)
-    stem = F.regexp_extract(F.col("list_path"), r"([^/]*?)(\.[^./]*)?$", 1)
-    return rows.select(
+def write_list_exports(list_lines: DataFrame, cards: DataFrame, stored_prices: DataFrame, target: str,
+                       sets=None, formats=None) -> DataFrame:
+    """Price lists and write, under ``target``, a CSV file for each and summaries of all.
+
+    ``lists/list_path=<path>/<file stem>_prices[...].csv`` holds a list's priced
+    rows; a list without matches gets none. ``value_stats``, ``coverage`` (lists
+    without matches included) and ``previews`` are Parquet tables. No parsed
+    entry at all is an error. Returns the exported rows.
+    """
+    checkpoint_dir(list_lines.sparkSession)
+    entries = lists.parse_list_entries(list_lines).checkpoint(eager=True)
+    if entries.isEmpty():
+        raise ValueError("no list entry could be parsed")
+    rows = lists.price_list(entries, cards, stored_prices, sets, formats).select(
         "list_path",
         "row_pos",
         F.col("name").alias("card_name"),
@@ -210,37 +214,29 @@ def list_export_rows(entries: DataFrame, cards: DataFrame, stored_prices: DataFr
         "set_name",
         format_price("price").alias("price_text"),
         csv_line(F.col("name"), F.col("set_code"), F.col("set_name"), F.col("price")).alias("line"),
-        F.concat(stem, F.lit(export_name("_prices", sets, formats))).alias("file_name"),
+    ).checkpoint(eager=True)
+    header = rows.select("list_path").distinct().select(
+        "list_path", F.lit(0).cast("long").alias("row_pos"), F.lit(CSV_HEADER).alias("line")
+    )
+    files = header.unionByName(rows.select("list_path", "row_pos", "line"))
+    suffix = export_name("_prices", sets, formats)
+    write_file_per_group(
+        files, "list_path", ["row_pos"], f"{target}/lists", lambda path: PurePosixPath(path).stem + suffix
     )
+    lists.list_value_stats(entries, cards, stored_prices, sets, formats).write.parquet(f"{target}/value_stats")
+    lists.list_coverage(entries, cards).write.parquet(f"{target}/coverage")
+    lists.preview_rows(entries, cards, stored_prices, sets=sets, formats=formats).write.parquet(f"{target}/previews")
+    return rows.drop("line")
 
 
 def export_lists(spark: SparkSession, folder: str, sets=None, formats=None,
                  out_dir: str | None = None) -> DataFrame:
-    """Price every uploaded list file and write one CSV per list plus summaries.
-
-    Lists come from ``deck_files``; each list with matches gets a CSV folder
-    named ``<stem>_prices[...].csv`` under ``out_dir``. Value statistics,
-    coverage (lists without matches included) and previews are written next
-    to them. No parsed entry at all is an error.
-    """
-    entries = lists.parse_list_entries(list_files.scan_list_files(deck_files(spark, folder)))
-    entries = entries.checkpoint(eager=True)
-    if entries.limit(1).count() == 0:
-        raise ValueError("no list entry could be parsed")
-    cards, stored_prices = card_store(spark, folder), price_store(spark, folder)
-    rows = list_export_rows(entries, cards, stored_prices, sets, formats).checkpoint(eager=True)
+    """Price every uploaded list file (see ``write_list_exports``) into ``out_dir`` or a new shared folder."""
     target = (out_dir or scratch_path(spark, "export-lists")).rstrip("/")
-    header = rows.select("file_name").distinct().select(
-        "file_name", F.lit(0).cast("long").alias("row_pos"), F.lit(CSV_HEADER).alias("line")
-    )
-    files = header.unionByName(rows.select("file_name", "row_pos", "line"))
-    write_text_per_group(files, "file_name", ["row_pos"], f"{target}/lists")
-    lists.list_value_stats(entries, cards, stored_prices, sets, formats).write.parquet(f"{target}/value_stats")
-    lists.list_coverage(entries, cards).write.parquet(f"{target}/coverage")
-    lists.preview_rows(entries, cards, stored_prices, sets=sets, formats=formats).write.parquet(
-        f"{target}/previews"
+    return write_list_exports(
+        list_files.scan_list_files(deck_files(spark, folder)), card_store(spark, folder), price_store(spark, folder),
+        target, sets, formats,
     )
-    return rows.drop("line", "file_name")
 
 
 RUN_SQL_EXAMPLE = (

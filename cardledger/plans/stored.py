@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardledger.operators import ranking, reports
 from cardledger.plans.params import EXAMPLE_FORMATS, EXAMPLE_SETS
+from cardledger.session import scratch_path
 from cardledger.sources.tables import card_store, price_store
 
 
@@ -80,8 +81,12 @@ def unpriced_cards(spark: SparkSession, folder: str) -> DataFrame:
     return reports.unpriced_cards(*_cards_prices(spark, folder))
 
 
-def verification_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.verification_report(*_cards_prices(spark, folder))
+def verification_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The report's row; it and its breakdowns are also written to ``out_dir`` or a new shared folder."""
+    target = (out_dir or scratch_path(spark, "verification")).rstrip("/")
+    for name, table in reports.health_reports(*_cards_prices(spark, folder)).items():
+        table.write.parquet(f"{target}/{name}")
+    return spark.read.parquet(f"{target}/verification_report")
 
 
 def set_value(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,7 +48,12 @@ def _publish_each(store: TableStore, table: str, batch: DataFrame, merge_fn) ->
 
 
 def start_card_table(store: TableStore, cards: DataFrame) -> None:
-    """Seed the streamed card table with the stored cards (lowest version)."""
+    """Seed the streamed card table with the stored cards (lowest version), unless it is there already.
+
+    A restarted stream skips the files it has read, so their rows must stay.
+    """
+    if store.exists("cards"):
+        return
     seeded = cards.select(
         *CARD_COLUMNS,
         F.lit(0).alias("_prio"),
@@ -96,7 +101,9 @@ def catalog_stream(spark: SparkSession, source_folder: str, store: TableStore, c
 
 
 def start_price_table(store: TableStore, stored_prices: DataFrame) -> None:
-    """Seed the streamed price table with the stored prices (lowest version)."""
+    """Seed the streamed price table with the stored prices (lowest version), unless it is there already."""
+    if store.exists("prices"):
+        return
     seeded = stored_prices.select(
         "uuid", "average_price", "last_updated", F.lit(0).alias("_prio"), F.lit(None).cast("date").alias("_feed_day")
     )
