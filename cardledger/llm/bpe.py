@@ -20,11 +20,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cardledger.llm.arrays import SLICE_BYTES
+
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 #: Fragments remembered by each task, at most; beyond that it starts afresh.
 REMEMBERED = 300_000
@@ -39,6 +42,7 @@ def byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+@lru_cache(maxsize=2)
 def token_bytes(tokenizer: str) -> list[bytes]:
     """The bytes that each id stands for."""
     spec, byte = json.loads(tokenizer), byte_of_character()
@@ -68,19 +72,20 @@ def fragment_pattern(tokens: list[bytes]) -> re.Pattern[bytes]:
     return re.compile(b"[" + some + b"]*[^" + some + b"]+|[" + some + b"]+")
 
 
-def merge_ranks(tokenizer: str, tokens: list[bytes]) -> dict[bytes, int] | None:
+def merge_ranks(spec: dict, tokens: list[bytes]) -> dict[bytes, int] | None:
     """Ids as merge ranks, if the file's merges come in the order of their ids."""
-    model = json.loads(tokenizer)["model"]
-    pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-    merged = [model["vocab"][a + b] for a, b in pairs]
-    if merged != sorted(merged):
-        return None
-    usable = set(merged)
-    return {tokens[i]: i for i in model["vocab"].values() if i in usable or len(tokens[i]) == 1}
+    ids, last = spec["model"]["vocab"], -1
+    ranks = {tokens[i]: i for i in ids.values() if len(tokens[i]) == 1}
+    for merge in spec["model"]["merges"]:
+        i = ids["".join(merge.split(" ") if isinstance(merge, str) else merge)]
+        if i < last:
+            return None
+        ranks[tokens[i]] = last = i
+    return ranks
 
 
 class ByteCodec:
-    """Encodes texts to packed ids (little-endian, 32 bits each) and back.
+    """Encodes texts to packed ids, little-endian, 32 bits each.
 
     Fragments of Latin letters and ASCII signs, where all versions of Unicode
     agree, are merged by ``tiktoken``, which is several times faster; others,
@@ -91,10 +96,10 @@ class ByteCodec:
         self._library = Tokenizer.from_str(tokenizer)
         self._library.no_truncation()
         self._library.no_padding()
-        self._tokens = token_bytes(tokenizer)
-        self._fragments = fragment_pattern(self._tokens).findall
-        self._special = [t["content"].encode() for t in json.loads(tokenizer).get("added_tokens", [])]
-        ranks = merge_ranks(tokenizer, self._tokens)
+        spec, tokens = json.loads(tokenizer), token_bytes(tokenizer)
+        self._fragments = fragment_pattern(tokens).findall
+        self._special = [t["content"].encode() for t in spec.get("added_tokens", [])]
+        ranks = merge_ranks(spec, tokens)
         self._fast = ranks and tiktoken.Encoding(
             "byte_level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}
         ).encode_ordinary
@@ -117,9 +122,10 @@ class ByteCodec:
         known = self._known
         return b"".join([known.get(f) or self._fragment(f) for f in self._fragments(text)])
 
-    def decode(self, packed: bytes) -> str:
-        tokens = self._tokens
-        return b"".join([tokens[i] for i in np.frombuffer(packed, "<u4").tolist()]).decode("utf-8", "replace")
+
+def decoded(packed: bytes, tokens: list[bytes]) -> str:
+    """The text of packed ids; bytes that are no UTF-8 become replacement characters."""
+    return b"".join([tokens[i] for i in np.frombuffer(packed, "<u4").tolist()]).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -133,15 +139,26 @@ def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -
         return file.read()
 
 
+def pieces(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Runs of rows, as start and length, of about ``limit`` bytes each: what is held at once doesn't grow with long texts."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(column):
+        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + limit, "right")))
+        yield at, end - at
+        at = end
+
+
 def _mapped(rows: DataFrame, source: str, target: str, kind: str, arrow_type: pa.DataType, convert) -> DataFrame:
     """``rows`` with column ``target`` made from ``source`` by ``convert(array) -> list``, batch by batch."""
     kept = [f for f in rows.schema.fields if f.name != target]
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch.column(i) for i in range(len(kept))]
-            made = pa.array(convert(batch.column(batch.num_columns - 1)), arrow_type)
-            yield pa.RecordBatch.from_arrays([*columns, made], [*(f.name for f in kept), target])
+            for at, size in pieces(batch.column(len(kept))):
+                part = batch.slice(at, size)
+                made = pa.array(convert(part.column(len(kept))), arrow_type)
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], made], [*(f.name for f in kept), target])
 
     schema = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept)
     inner = rows.select(*(F.col(f"`{f.name.replace('`', '``')}`") for f in kept), F.col(source).alias("_source"))
@@ -170,7 +187,7 @@ def decode_ids(rows: DataFrame, tokenizer: str, ids_col: str = "token_ids", text
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
 
     def convert(packed: pa.Array) -> list[str]:
-        codec = _codec(shared.value)
-        return [codec.decode(p or b"") for p in packed.to_pylist()]
+        tokens = token_bytes(shared.value)
+        return [decoded(p or b"", tokens) for p in packed.to_pylist()]
 
     return _mapped(rows, ids_col, text_col, "string", pa.string(), convert)
