@@ -98,14 +98,16 @@ def _kth_scores(spark: SparkSession, candidates: DataFrame, ids: np.ndarray, que
 
     while max(width) > 1:
         step = np.array([max(1, -(-w // BINS)) for w in width], dtype=object)
-        start, bin_width = low.astype(np.int64), step.astype(np.int64)
+        start, bin_width, reach = low.astype(np.int64), step.astype(np.int64), width.astype(np.uint64)
 
         def histogram(batches):
             counts = np.zeros(len(ids) * BINS, np.int64)
             for _, scores, other in _tiles(batches, ids, queries):
                 # Both bounds of a range lie within 64 bits, their distance may not: count it without a sign.
-                place = (scores.astype(np.uint64) - start.astype(np.uint64)[:, None]) // bin_width.astype(np.uint64)[:, None]
-                inside = other & (scores >= start[:, None]) & (place < BINS)
+                distance = scores.astype(np.uint64) - start.astype(np.uint64)[:, None]
+                place = distance // bin_width.astype(np.uint64)[:, None]
+                # The last bin can end beyond the range, where scores are counted already.
+                inside = other & (scores >= start[:, None]) & (distance < reach[:, None])
                 row = np.broadcast_to(np.arange(len(ids))[:, None], place.shape)
                 counts += np.bincount(row[inside] * BINS + place[inside].astype(np.int64), minlength=len(counts))
             full = np.flatnonzero(counts)
@@ -129,9 +131,10 @@ def _kth_scores(spark: SparkSession, candidates: DataFrame, ids: np.ndarray, que
             if width[q] <= 1:
                 continue
             if q in reached:
-                low[q] += reached[q].bin * step[q]
+                passed = reached[q].bin * step[q]
+                low[q] += passed
                 wanted[q] -= reached[q].before
-                width[q] = step[q]
+                width[q] = min(step[q], width[q] - passed)
             else:
                 width[q] = 1
     return low.astype(np.int64)

@@ -34,6 +34,16 @@ def test_top_k_equals_brute_force(spark, rows):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_top_k_keeps_close_scores_in_a_wide_range(spark):
+    random = np.random.default_rng(3)
+    values = np.r_[0, 70_000 + random.integers(0, 600, 400)].tolist()
+    candidates = spark.createDataFrame([(i, [float(v)]) for i, v in enumerate(values)], "id long, vector array<double>")
+    queries = spark.createDataFrame([(1000 + m, [float(m)]) for m in range(1, 40)], "id long, vector array<double>")
+    found = sorted((r.query_id, r["rank"], r.id, r.score) for r in top_k.exact_top_k(queries, candidates, 10).collect())
+    best = sorted((-v, i) for i, v in enumerate(values))[:10]
+    assert found == [(1000 + m, rank + 1, i, -v * m) for m in range(1, 40) for rank, (v, i) in enumerate(best)]
+
+
 def test_top_k_few_candidates_short_and_huge_vectors(spark):
     rows = spark.createDataFrame([(1, [1.0, 1.0]), (2, [2.0]), (3, [1e30, 0.0])], "id long, vector array<double>")
     found = {(r.query_id, r.id): r.score for r in top_k.exact_top_k(rows, rows, 5).collect()}
