@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -93,3 +94,19 @@ def test_language_scores_prefer_known_order(spark, sentences):
     assert scores[0].perplexity < 2.2 < language_model.score_documents(shuffled, network).first().perplexity
     assert scores[0][1:] == scores[902][1:] and scores[900][1:] == scores[901][1:] == (0, 0.0, None)
     assert language_model.score_documents(table.limit(0), language_model.train(table.limit(0))).count() == 0
+
+
+def test_rare_words_get_their_own_share_of_probability(spark):
+    # Invented words: "often" ones occur 40 times, "seldom" ones twice.
+    words = [f"often{i}" for i in range(400)] * 40 + [f"seldom{i}" for i in range(4000)] * 2
+    random.Random(5).shuffle(words)
+    table = spark.createDataFrame([(i, " ".join(words[i : i + 100])) for i in range(0, len(words), 100)], "doc_id long, text string")
+    probes = [f"often{i}" for i in range(400)] + [f"seldom{i}" for i in range(4000)] + ["never"]
+    probe = spark.createDataFrame(list(enumerate(probes)) + [(400, probes[400])], table.schema)
+    whole, joined = (
+        {r.id: r.log_likelihood for r in language_model.score_documents(probe, language_model.train(table, dictionary=size)).collect()}
+        for size in (10_000, 1000)
+    )
+    assert whole.keys() == joined.keys() and all(abs(whole[i] - joined[i]) < 1e-3 for i in whole)
+    assert max(whole[i] for i in range(400, 4401)) < min(whole[i] for i in range(400)) and whole[4400] < whole[400]
+    assert 0.9 < sum(math.exp(whole[i]) for i in range(4400)) < 1.001
