@@ -2,9 +2,9 @@
 
 A small network predicts every word from the two words before and the two after
 it; a document's score is the sum of the log-probabilities of all its words.
-The network learns from the whole corpus: in each round every task trains its
-own copy on masked words of its documents, and the copies are averaged. Rounds
-mask different words. Frequent words, more of them in a larger corpus, have an
+The network learns from all documents: in each round every task trains its own
+copy on one word in twelve, and the copies are averaged. Rounds mask different
+words, so two rounds learn to predict a sixth of all words. Frequent words, more of them in a larger corpus, have an
 entry of their own in the vocabulary. Others share one of several by hash, and
 each gets the part of its entry's probability that it has of the entry's
 occurrences. Entries are the leaves of a Huffman tree, so a prediction takes a
