@@ -28,8 +28,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a string column (nulls as empty) and the n + 1 bounds of its rows."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    """All bytes of a string or binary column (nulls as empty) and the n + 1 bounds of its rows."""
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     if not len(column):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = column.buffers()

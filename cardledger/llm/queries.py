@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import bpe, language_model, licences, line_dedup, mixing, nearest, set_join, top_k, toxicity
+from cardledger.llm import bpe, language_model, licences, line_dedup, mixing, nearest, phrases, repeated_passages, set_join, top_k, toxicity
 from cardledger.sources.tables import read_table
 
 
@@ -92,3 +92,17 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely the words of every document are in their surroundings, by a network trained on all documents."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     return language_model.score_documents(documents, language_model.train(documents)).withColumnRenamed("id", "doc_id")
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 100 bytes that occur earlier in the corpus."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_passages.drop_repeated_passages(documents).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best collocations of every language among phrases that occur 100 times or more."""
+    found = phrases.collocations(read_table(spark, folder, "documents").select("lang", "text"))
+    return found.withColumn("rank", F.col("rank").cast("long"))
