@@ -2,6 +2,7 @@
 
     python -m cardledger.cli setup  --tables T --catalog-feed F.jsonl.gz --price-feed P.jsonl.gz --as-of 2026-12-10
     python -m cardledger.cli update --tables T --catalog-feed F.jsonl.gz --price-feed P.jsonl.gz --as-of 2026-12-10
+    python -m cardledger.cli fresh-setup --tables T --documents DIR --as-of 2026-12-10
     python -m cardledger.cli export-top --tables T --out O [--limit 100] [--sets A,B] [--formats modern]
     python -m cardledger.cli export-lists --tables T --lists DIR --out O [--sets ...] [--formats ...]
     python -m cardledger.cli query NAME --data DIR [--show 20]
@@ -18,9 +19,11 @@ import datetime as dt
 import sys
 
 from cardledger.plans import jobs
+from cardledger.plans.published import fresh_setup_load
 from cardledger.plans.registry import QUERIES
 from cardledger.session import build_session
 from cardledger.sources import list_files
+from cardledger.sources.documents import read_documents
 from cardledger.sources.feeds import read_catalog_feed, read_price_feed
 from cardledger.sources.store import TableStore
 
@@ -37,6 +40,11 @@ def _parser() -> argparse.ArgumentParser:
         c.add_argument("--as-of", default=dt.date.today().isoformat())
         c.add_argument("--whole-documents", action="store_true",
                        help="feeds are single JSON documents rather than JSON Lines")
+    f = sub.add_parser("fresh-setup")
+    f.add_argument("--tables", required=True)
+    f.add_argument("--documents", required=True,
+                   help="folder that holds published/catalog and published/prices")
+    f.add_argument("--as-of", default=dt.date.today().isoformat())
     t = sub.add_parser("export-top")
     t.add_argument("--tables", required=True)
     t.add_argument("--out", required=True)
@@ -66,10 +74,15 @@ def main(argv: list[str] | None = None) -> int:
         load = jobs.setup_load if args.command == "setup" else jobs.update_load
         load(spark, store, sets, feed, args.as_of).show(truncate=False)
         store.read("verification_report").show(truncate=False)
+    elif args.command == "fresh-setup":
+        store = TableStore(spark, args.tables)
+        fresh_setup_load(store, read_documents(spark, args.documents), args.as_of).show(truncate=False)
+        store.read("skipped_documents").show(truncate=False)
     elif args.command == "export-top":
         store = TableStore(spark, args.tables)
         rows = jobs.top_export_rows(store.read("cards"), store.read("prices"), args.limit, args.sets, args.formats)
         print(jobs.write_top_export(rows, args.out, args.limit, args.sets, args.formats))
+        jobs.preview_top_export(rows).orderBy("row_pos").show(args.limit, truncate=False)
     elif args.command == "export-lists":
         store = TableStore(spark, args.tables)
         files = list_files.read_list_files(spark, args.lists)

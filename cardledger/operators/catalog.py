@@ -234,3 +234,21 @@ def non_basic_name_sets(cards: DataFrame) -> DataFrame:
         .select(name_key("name").alias("name_key"), "set_code")
         .distinct()
     )
+
+
+def reissued_printings(cards: DataFrame, prices: DataFrame, listed: DataFrame) -> DataFrame:
+    """Stored printings that no feed lists any more, each with the listed printing that took its place.
+
+    ``listed`` has the ``uuid`` of every card in the feeds. A successor has the same
+    set, collector number and name key; a printing without a number has none.
+    """
+    place = ["set_code", "number", "name_key"]
+    stored = cards.select("uuid", "name", "set_code", "number", name_key("name").alias("name_key"))
+    current = listed.select("uuid").distinct()
+    successors = stored.join(current, "uuid", "left_semi").groupBy(*place).agg(F.min("uuid").alias("successor"))
+    price = prices.select("uuid", F.col("average_price").alias("price"))
+    return (
+        stored.join(current, "uuid", "left_anti").join(successors, place, "left").join(price, "uuid", "left")
+        .join(price.select(F.col("uuid").alias("successor"), F.col("price").alias("successor_price")), "successor", "left")
+        .select("uuid", "name", "set_code", "successor", "price", "successor_price")
+    )

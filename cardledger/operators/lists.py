@@ -401,6 +401,16 @@ def preview_rows(entries: DataFrame, cards: DataFrame, prices: DataFrame, k: int
     )
 
 
+def cheapest_prices(cards: DataFrame, prices: DataFrame) -> DataFrame:
+    """``name_key, cheapest``: the lowest stored price among the printings of every priced name."""
+    return (
+        catalog_keys(cards)
+        .join(prices.select("uuid", "average_price"), "uuid", "inner")
+        .groupBy("name_key")
+        .agg(F.min("average_price").alias("cheapest"))
+    )
+
+
 def list_purchase_cost(entries: DataFrame, cards: DataFrame, prices: DataFrame, sets=None, formats=None,
                        hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Cost of buying each list at the cheapest priced printing of every name.
@@ -408,12 +418,7 @@ def list_purchase_cost(entries: DataFrame, cards: DataFrame, prices: DataFrame,
     With ``sets`` or ``formats`` only printings passing those filters can be
     bought; a name none of whose printings passes counts as unpriced.
     """
-    cheapest = (
-        catalog_keys(filter_cards(cards, sets, formats))
-        .join(prices.select("uuid", "average_price"), "uuid", "inner")
-        .groupBy("name_key")
-        .agg(F.min("average_price").alias("_cheapest"))
-    )
+    cheapest = cheapest_prices(filter_cards(cards, sets, formats), prices).withColumnRenamed("cheapest", "_cheapest")
     e = _keyed_once(entries)
     j = salted_join(e, cheapest, "name_key", ["list_path", "line_no"], "left", hot_key_rows)
     q = F.col("quantity").cast("long")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.operators import catalog, graph, reports
+from cardledger.operators.skew import materialize
 from cardledger.plans.params import FIRST_CATALOG_FEED, LATER_CATALOG_FEED
 from cardledger.schemas import CARD_COLUMNS
 from cardledger.session import scratch_path
@@ -109,3 +110,17 @@ def set_release_value(spark: SparkSession, folder: str) -> DataFrame:
     return reports.release_year_value(
         catalog_sets(spark, folder), card_store(spark, folder), price_store(spark, folder)
     )
+
+
+def reissued_printings(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored printings that the feeds dropped; those with a successor leave both stored tables, in one commit."""
+    store = seeded_store(spark, folder, "reissued-printings")
+    cards, stored_prices = store.read("cards"), store.read("prices")
+    listed = catalog_sets(spark, folder).select(F.explode("cards.uuid").alias("uuid"))
+    gone = materialize(catalog.reissued_printings(cards, stored_prices, listed), "reissued")
+    retired = gone.where(F.col("successor").isNotNull()).select("uuid")
+    store.publish({
+        name: store.stage(table.join(retired, "uuid", "left_anti"), name)
+        for name, table in (("cards", cards), ("prices", stored_prices))
+    })
+    return gone

@@ -13,7 +13,7 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.functions.text import format_price, parse_filter
+from cardledger.functions.text import format_price, label30, parse_filter
 from cardledger.operators import catalog, lists, prices, ranking, reports
 from cardledger.operators.skew import materialize, ordered_positions
 from cardledger.plans.params import (
@@ -39,7 +39,7 @@ LOAD_SCHEMA = (
 )
 
 
-def _write_reports(store: TableStore):
+def write_reports(store: TableStore):
     """The verification report and its companions, published as report tables.
 
     Returns the report's single row.
@@ -79,7 +79,7 @@ def _load(spark: SparkSession, store: TableStore, catalog_feed: DataFrame, feed:
             prices.upsert_prices(store.read("prices", PRICE_SCHEMA), spark.read.parquet(stamped_path)), "prices"
         )
     store.publish(staged)
-    report = _write_reports(store)
+    report = write_reports(store)
     row = (
         int(cards_new),
         int(cards_updated),
@@ -171,6 +171,20 @@ def export_top(spark: SparkSession, folder: str, n: int = 100, sets=None, format
     return rows.drop("line")
 
 
+def preview_top_export(rows: DataFrame, first: int = 10) -> DataFrame:
+    """The first rows of a top-n export, and the last when there are more, with shortened names."""
+    total = rows.agg(F.count("*").alias("total_rows"))  # one row; the export itself has at most n
+    return rows.join(F.broadcast(total), F.lit(True)).where((F.col("row_pos") <= first) | (F.col("row_pos") == F.col("total_rows"))).select(
+        "row_pos", "total_rows", label30("card_name").alias("name_label"), "set_code", "price_text"
+    )
+
+
+def export_top_preview(spark: SparkSession, folder: str, n: int = 100, sets=None, formats=None,
+                       out_dir: str | None = None) -> DataFrame:
+    """The preview of a top-n export, once its file is written."""
+    return preview_top_export(export_top(spark, folder, n, sets, formats, out_dir))
+
+
 def csv_export_lines(cards: DataFrame, stored_prices: DataFrame) -> DataFrame:
     """Header plus one CSV line per priced printing, most expensive first."""
     priced = ranking.priced_cards(cards, stored_prices)

@@ -8,11 +8,20 @@ Pricing reads the stored ``card_store`` and ``price_store``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardledger.operators import lists, similarity
-from cardledger.plans.params import EXAMPLE_FORMATS, EXAMPLE_SETS
+from cardledger.operators import decks, lists, similarity
+from cardledger.plans.params import EXAMPLE_FORMATS, EXAMPLE_SETS, LATER_PRICE_FEED
 from cardledger.sources import list_files
-from cardledger.sources.tables import card_store, deck_files, deck_lines, file_checksums, price_store
+from cardledger.sources.tables import (
+    card_store,
+    deck_files,
+    deck_lines,
+    file_checksums,
+    list_uploads,
+    price_feed,
+    price_store,
+)
 
 
 def _entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,3 +121,31 @@ def resolve_unknown_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_lists(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.similar_lists(_entries(spark, folder))
+
+
+def cards_played_together(spark: SparkSession, folder: str, min_lists: int = 5) -> DataFrame:
+    """Pairs of cards that lists hold together, with how much more often than by chance."""
+    return decks.cards_played_together(_entries(spark, folder), min_lists)
+
+
+def demand_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards that newly uploaded lists take up or drop from week to week."""
+    return decks.demand_trends(_entries(spark, folder), list_uploads(spark, folder))
+
+
+def shopping_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """The cards that each owner has to buy to build all their decks."""
+    return decks.shopping_lists(
+        _entries(spark, folder), list_uploads(spark, folder), card_store(spark, folder), price_store(spark, folder)
+    )
+
+
+def deck_legality(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each list may be played in each format, and how many cards stand in the way."""
+    return decks.deck_legality(_entries(spark, folder), card_store(spark, folder))
+
+
+def compare_shops(spark: SparkSession, folder: str, feed_file: str = LATER_PRICE_FEED) -> DataFrame:
+    """What every list costs at each shop, and what the shop would pay for it."""
+    feed = price_feed(spark, folder).where(F.col("feed_file") == feed_file)
+    return decks.compare_shops(_entries(spark, folder), card_store(spark, folder), feed)

@@ -6,14 +6,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.operators import catalog, imputation, lists, prices
+from cardledger.operators import catalog, forecast, imputation, lists, prices
 from cardledger.plans.catalog import seeded_store
 from cardledger.plans.params import (
     EXAMPLE_AS_OF,
     FIRST_PRICE_FEED,
     LATER_PRICE_FEED,
 )
+from cardledger.operators.skew import materialize
 from cardledger.session import scratch_path
+from cardledger.sources.store import TableStore
 from cardledger.sources.tables import card_store, catalog_sets, deck_lines, price_feed, price_store
 
 
@@ -148,3 +150,22 @@ def _read_history(spark: SparkSession, history_dir: str) -> DataFrame | None:
 
 def price_imputation(spark: SparkSession, folder: str) -> DataFrame:
     return imputation.impute_prices(card_store(spark, folder), price_store(spark, folder))
+
+
+def price_forecast(spark: SparkSession, folder: str, feed_file: str = LATER_PRICE_FEED) -> DataFrame:
+    """The feed's last week as it would have been forecast a week earlier, beside what came.
+
+    Also writes the forecast for the week after the feed (``price_forecast``) and the
+    past forecast's error beside that of the last price (``forecast_errors``).
+    """
+    feed = price_feed(spark, folder).where(F.col("feed_file") == feed_file)
+    points = materialize(forecast.dated_prices(feed), "dated-prices")
+    day = F.to_date(F.regexp_extract(F.lit(feed_file), r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1))
+    past = materialize(forecast.forecast_prices(points, F.date_sub(day, forecast.HORIZON)), "past-forecast")
+    store = TableStore(spark, scratch_path(spark, "price-forecast"))
+    coming = forecast.forecast_prices(points, day).drop("actual")
+    store.publish({
+        "price_forecast": store.stage(coming, "price_forecast"),
+        "forecast_errors": store.stage(forecast.forecast_errors(past), "forecast_errors"),
+    })
+    return past

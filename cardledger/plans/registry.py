@@ -5,7 +5,7 @@ Every runner takes (spark, data_folder) and returns a DataFrame.
 
 from __future__ import annotations
 
-from cardledger.plans import catalog, jobs, lists, prices, stored, streams
+from cardledger.plans import catalog, jobs, lists, prices, published, stored, streams
 
 QUERIES = {
     "priced_cards": stored.priced_cards,
@@ -80,4 +80,13 @@ QUERIES = {
     "catalog_feed_stream": streams.catalog_feed_stream,
     "price_feed_stream": streams.price_feed_stream,
     "list_stream_values": streams.list_stream_values,
+    "fresh_setup": published.fresh_setup,
+    "reissued_printings": catalog.reissued_printings,
+    "price_forecast": prices.price_forecast,
+    "cards_played_together": lists.cards_played_together,
+    "demand_trends": lists.demand_trends,
+    "shopping_lists": lists.shopping_lists,
+    "deck_legality": lists.deck_legality,
+    "compare_shops": lists.compare_shops,
+    "export_top_preview": jobs.export_top_preview,
 }

@@ -13,5 +13,8 @@ def available() -> list[str]:
 
 
 def load(name: str) -> str:
-    """The reference SQL of one query."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """The reference SQL of one query; ``{entries}`` stands for the parsed list entries and the catalog's name keys."""
+    def text(file: str) -> str:
+        return resources.files(__package__).joinpath(file).read_text(encoding="utf-8")
+
+    return text(f"{name}.sql").replace("{entries}", text("entries.inc"))

@@ -60,3 +60,7 @@ def deck_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_checksums(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "file_checksums")
+
+
+def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "list_uploads")

@@ -17,6 +17,7 @@ TABLES = [
     "file_checksums",
     "card_store",
     "price_store",
+    "list_uploads",
 ]
 
 
