@@ -64,12 +64,14 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...], fr
     trie = PhraseTrie()
 
     def rows(runs):
+        languages, phrases, counts = [], [], []
         for language, run in runs:
-            phrases, counts = zip(*run)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([language] * len(run), pa.string()), pa.array(phrases, pa.string()), pa.array(counts, pa.int64())],
-                ["lang", "phrase", "n"],
-            )
+            languages += [language] * len(run)
+            phrases += [phrase for phrase, _ in run]
+            counts += [n for _, n in run]
+        if counts:
+            columns = [pa.array(languages, pa.string()), pa.array(phrases, pa.string()), pa.array(counts, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
     for batch in batches:
         for begin, texts in text_slices(batch["text"]):
@@ -98,7 +100,7 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...], fr
                     for code in np.unique(language[first]):
                         own = np.flatnonzero(language[first] == code)
                         name = languages.dictionary[int(code)].as_py()
-                        yield from rows(trie.add(name, phrases.take(pa.array(own)).to_pylist(), times[own].tolist()))
+                        yield from rows(trie.add(name, phrases.take(pa.array(own)).to_numpy(zero_copy_only=False).tolist(), times[own].tolist()))
                         if size == 1:
                             yield from rows(trie.add(name, [""], [int(times[own].sum())]))
                 else:
