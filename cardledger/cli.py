@@ -5,6 +5,7 @@
     python -m cardledger.cli fresh-setup --tables T --documents DIR --as-of 2026-12-10
     python -m cardledger.cli export-top --tables T --out O [--limit 100] [--sets A,B] [--formats modern]
     python -m cardledger.cli export-lists --tables T --lists DIR --out O [--sets ...] [--formats ...]
+    python -m cardledger.cli audit --files DIR --manifest M.parquet
     python -m cardledger.cli query NAME --data DIR [--show 20]
 
 ``--tables`` is a table store folder (created by setup). ``--data`` is a
@@ -23,6 +24,7 @@ from cardledger.plans.published import fresh_setup_load
 from cardledger.plans.registry import QUERIES
 from cardledger.session import build_session
 from cardledger.sources import list_files
+from cardledger.sources.checksums import file_digests
 from cardledger.sources.documents import read_documents
 from cardledger.sources.feeds import read_catalog_feed, read_price_feed
 from cardledger.sources.store import TableStore
@@ -57,6 +59,9 @@ def _parser() -> argparse.ArgumentParser:
     e.add_argument("--out", required=True)
     e.add_argument("--sets")
     e.add_argument("--formats")
+    a = sub.add_parser("audit")
+    a.add_argument("--files", required=True, help="folder of files of any size")
+    a.add_argument("--manifest", required=True, help="Parquet table of path (within the folder) and checksum_text")
     q = sub.add_parser("query")
     q.add_argument("name", choices=sorted(QUERIES))
     q.add_argument("--data", required=True)
@@ -90,6 +95,9 @@ def main(argv: list[str] | None = None) -> int:
         jobs.write_list_exports(lines, store.read("cards"), store.read("prices"), out, args.sets, args.formats)
         for summary in ("previews", "value_stats", "coverage"):
             spark.read.parquet(f"{out}/{summary}").show(truncate=False)
+    elif args.command == "audit":
+        manifest = spark.read.parquet(args.manifest)
+        list_files.compare_digests(file_digests(spark, args.files), manifest).where("status != 'current'").show(100, truncate=False)
     elif args.command == "query":
         QUERIES[args.name](spark, args.data).show(args.show, truncate=False)
     return 0

@@ -15,7 +15,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PIECE_BYTES = 1 << 20
@@ -159,9 +159,15 @@ def document_members(documents: DataFrame) -> DataFrame:
     return documents.select("path", "content").repartition("path").mapInArrow(_split, MEMBERS)
 
 
+def relative_path(spark: SparkSession, folder: str, path: str = "path") -> Column:
+    """A file's path as seen from ``folder``."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toString()
+    # Spark writes local paths with one slash or three after the scheme.
+    return F.substring(F.regexp_replace(path, "^file:///", "file:/"), len(root.rstrip("/")) + 2, 2**31 - 1).alias("path")
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All files under ``folder`` as ``path, content``, each path relative to the folder."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    root = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toString()
-    return files.select(F.substring("path", len(root.rstrip("/")) + 2, 2**31 - 1).alias("path"), "content")
+    return files.select(relative_path(spark, folder), "content")

@@ -1,9 +1,9 @@
 """Keep the card, price and list-value tables current as files arrive.
 
 Each job is a Structured Streaming query over a landing folder with a
-checkpoint, so a restart resumes where it stopped. Every micro-batch is merged
-into a versioned table of the store and published as a new version ("the
-table after each file" when one file arrives per trigger).
+checkpoint, so a restart resumes where it stopped. The feed files of a micro-batch
+are merged into a versioned table of the store one after another, and each is
+published as a new version: the table after that file.
 
 The merges are keyed and versioned, not positional: a stored row carries the
 version it came from (the feed file, then the set key and card position), and
@@ -42,11 +42,16 @@ def _run(query_writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _publish_each(store: TableStore, table: str, batch: DataFrame, merge_fn) -> None:
+def _publish(store: TableStore, table: str, batch: DataFrame, merge_fn) -> None:
     merged = merge_fn(store.read(table), batch)
     store.write(merged, table)
 
 
+def _feed_files(batch: DataFrame) -> list[str]:
+    """The feed files of a batch in order: a handful of names, since a trigger takes few files."""
+    return sorted(row["feed_file"] for row in batch.select("feed_file").distinct().collect())
+
+
 def start_card_table(store: TableStore, cards: DataFrame) -> None:
     """Seed the streamed card table with the stored cards (lowest version), unless it is there already.
 
@@ -81,19 +86,21 @@ def catalog_stream(spark: SparkSession, source_folder: str, store: TableStore, c
         batch.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
             f"{store.root}/rejected_cards/batch_id={batch_id}"
         )
-        incoming = batch.where(F.col("reject_reason").isNull()).select(
-            *CARD_COLUMNS,
-            F.lit(1).alias("_prio"),
-            F.col("feed_file").alias("_feed_file"),
-            F.col("set_key").alias("_set_key"),
-            F.col("card_pos").alias("_card_pos"),
-        )
-        _publish_each(
-            store, "cards", incoming,
-            lambda old, new: merge.latest_by_key(
-                old.unionByName(new), "uuid", CARD_VERSION, old.columns
-            ),
-        )
+        accepted = batch.where(F.col("reject_reason").isNull())
+        for feed_file in _feed_files(batch):
+            incoming = accepted.where(F.col("feed_file") == feed_file).select(
+                *CARD_COLUMNS,
+                F.lit(1).alias("_prio"),
+                F.col("feed_file").alias("_feed_file"),
+                F.col("set_key").alias("_set_key"),
+                F.col("card_pos").alias("_card_pos"),
+            )
+            _publish(
+                store, "cards", incoming,
+                lambda old, new: merge.latest_by_key(
+                    old.unionByName(new), "uuid", CARD_VERSION, old.columns
+                ),
+            )
         batch.unpersist()
 
     _run(flat.writeStream.foreachBatch(apply), checkpoint)
@@ -121,22 +128,26 @@ def price_stream(spark: SparkSession, source_folder: str, store: TableStore, kno
     """
     feed = _stream(spark, source_folder, "price_feed", schemas.PRICE_FEED_SCHEMA, files_per_trigger)
     means = feed.select(
+        "feed_file",
         "uuid",
         series_mean(F.col(RETAIL_NORMAL)).alias("average_price"),
         feed_date(F.col("feed_file")).alias("_feed_day"),
-    ).where(F.col("average_price").isNotNull())
-    known_means = means.join(known.select("uuid").distinct(), "uuid", "left_semi")
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch.select(
-            "uuid", "average_price", F.col("_feed_day").alias("last_updated"), F.lit(1).alias("_prio"), "_feed_day"
-        )
-        _publish_each(
-            store, "prices", incoming,
-            lambda old, new: merge.latest_by_key(old.unionByName(new), "uuid", PRICE_VERSION, old.columns),
-        )
+        batch = batch.persist()
+        usable = batch.where(F.col("average_price").isNotNull()).join(known.select("uuid").distinct(), "uuid", "left_semi")
+        for feed_file in _feed_files(batch):
+            incoming = usable.where(F.col("feed_file") == feed_file).select(
+                "uuid", "average_price", F.col("_feed_day").alias("last_updated"), F.lit(1).alias("_prio"), "_feed_day"
+            )
+            _publish(
+                store, "prices", incoming,
+                lambda old, new: merge.latest_by_key(old.unionByName(new), "uuid", PRICE_VERSION, old.columns),
+            )
+        batch.unpersist()
 
-    _run(known_means.writeStream.foreachBatch(apply), checkpoint)
+    _run(means.writeStream.foreachBatch(apply), checkpoint)
     return store.read("prices").select("uuid", "average_price", "last_updated")
 
 
@@ -162,7 +173,7 @@ def list_values_stream(spark: SparkSession, source_folder: str, store: TableStor
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _publish_each(
+        _publish(
             store, "list_values", batch,
             lambda old, new: merge.upsert(old, new, "list_path"),
         )
