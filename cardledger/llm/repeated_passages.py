@@ -76,16 +76,17 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
             for offset in range(0, 2 * length, ANCHOR_BYTES):
                 content = mix(content * _FACTORS[0] + hashes[np.minimum(start + offset, last)])
             content = content & ~np.uint64(1023) | count.astype(np.uint64)
-            rows = pa.array(row)
+            key, at = hashes[anchor], (start + begin - bounds[row]).astype(np.int32)
+            ids, copies = (batch.column(i).to_numpy()[row] for i in (0, 1))
+            # Of equal stretches at hand only the first is compared with others; the rest are known
+            # to repeat it and go wherever there is room.
+            order = np.lexsort((at, copies, ids, content, key))
+            known = np.zeros(len(row), bool)
+            known[order[1:]] = (key[order[1:]] == key[order[:-1]]) & (content[order[1:]] == content[order[:-1]])
+            key = np.where(known, mix(ids.astype(np.uint64) * _FACTORS[1] + at.astype(np.uint64)), key)
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(hashes[anchor].view(np.int64)),
-                    pa.array(content.view(np.int64)),
-                    batch.column(0).take(rows),
-                    batch.column(1).take(rows),
-                    pa.array((start + begin - bounds[row]).astype(np.int32)),
-                ],
-                ["anchor", "content", "id", "copy", "at"],
+                [pa.array(a) for a in (key.view(np.int64), content.view(np.int64), ids, copies, at, known)],
+                ["anchor", "content", "id", "copy", "at", "known"],
             )
 
 
@@ -95,9 +96,9 @@ def _neighbours(rows: DataFrame) -> DataFrame:
     before, after = F.lag("content").over(order), F.lead("content").over(order)
     return (
         rows.withColumn("before", before).withColumn("after", after)
-        .where("before is not null or after is not null")
-        .withColumn("again", F.coalesce(F.col("before") == F.col("content"), F.lit(False)))
-        .drop("before", "after")
+        .where("known or before is not null or after is not null")
+        .withColumn("again", F.col("known") | F.coalesce(F.col("before") == F.col("content"), F.lit(False)))
+        .drop("before", "after", "known")
     )
 
 
@@ -259,7 +260,7 @@ def drop_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_co
     )
     stretches = f"anchor long, content long, {_PLACE}"
     shared = _neighbours(
-        keyed.select("_id", "_copy", text_col).mapInArrow(lambda batches: _stretches(batches, length), stretches)
+        keyed.select("_id", "_copy", text_col).mapInArrow(lambda batches: _stretches(batches, length), stretches + ", known boolean")
     ).checkpoint()
     count = F.col("content").bitwiseAND(1023).cast("int")
     copies = shared.where("again").select("id", "copy", F.col("at").alias("start"), (F.col("at") + count + length - 1).alias("end"))
@@ -278,7 +279,7 @@ def drop_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_co
         .mapInArrow(lambda batches: _repeats_in_blocks(batches, length), spans)
     )
     singly = _neighbours(
-        cut.where("large").mapInArrow(lambda batches: _single_passages(batches, length), stretches)
+        cut.where("large").mapInArrow(lambda batches: _single_passages(batches, length), stretches).withColumn("known", F.lit(False))
     ).where("again").select("id", "copy", F.col("at").alias("start"), (F.col("at") + length).alias("end"))
     found = _by_document(copies.unionByName(in_blocks).unionByName(singly), "_spans", "start", "end")
 
