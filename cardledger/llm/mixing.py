@@ -180,10 +180,10 @@ def mix_documents(documents: DataFrame, weights: Callable[[list], list], share:
     patterns = F.broadcast(spark.createDataFrame(plan, schema))
     placed = sized.join(patterns.select("_mix_members", "pattern"), "_mix_members").select("pattern", "size", "place")
     start = _partial_repetition(placed, {p: words for p, words in rest.items() if words})
-    ends = F.broadcast(spark.createDataFrame([(p, start.get(p, 0)) for p in rest], "pattern int, _mix_upto long"))
+    ends = spark.createDataFrame([(p, start.get(p, 0)) for p in rest], "pattern int, _mix_upto long")
     return (
         documents.withColumn("_mix_members", members)
-        .join(patterns.join(ends, "pattern").drop("pattern"), "_mix_members", "left")
+        .join(F.broadcast(patterns.join(ends, "pattern").drop("pattern")), "_mix_members", "left")
         .withColumn("size", word_count(F.col(text_col)))
         .withColumn("repeats", F.coalesce(F.col("_mix_whole") + (_order(id_col, seed) < F.col("_mix_upto")).cast("int"), F.lit(0)))
         .drop("_mix_members", "_mix_whole", "_mix_upto")
