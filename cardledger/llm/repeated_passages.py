@@ -18,12 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardledger.llm.arrays import SLICE_BYTES, mix, text_bytes
+from cardledger.llm.arrays import mix, text_bytes
 from cardledger.llm.suffixes import eight_bytes, same_as_before, suffix_array
 from cardledger.session import checkpoint_dir
 
 LENGTH = 100
 ANCHOR_BYTES = 24
+#: Bytes whose anchors are sought at once; each takes some 80 bytes of memory meanwhile.
+SLICE_BYTES = 1_000_000
 #: Bytes per suffix array.
 BLOCK_BYTES = 2_000_000
 #: An anchor with more different stretches than this has its passages dealt one by one.
