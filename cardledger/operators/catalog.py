@@ -252,3 +252,16 @@ def reissued_printings(cards: DataFrame, prices: DataFrame, listed: DataFrame) -
         .join(price.select(F.col("uuid").alias("successor"), F.col("price").alias("successor_price")), "successor", "left")
         .select("uuid", "name", "set_code", "successor", "price", "successor_price")
     )
+
+
+def missing_printings(cards: DataFrame) -> DataFrame:
+    """Sets in which stored cards say they appeared, but whose printing of the card is not stored."""
+    keyed = cards.select(name_key("name").alias("name_key"), "set_code", "printings").where("name_key != ''")
+    mentioned = keyed.select("name_key", F.explode(F.array_distinct("printings")).alias("set_code")).where("set_code is not null")
+    known = cards.select("set_code").distinct().withColumn("_known", F.lit(True))
+    return (
+        mentioned.groupBy("name_key", "set_code").agg(F.count("*").alias("mentions"))
+        .join(keyed.select("name_key", "set_code"), ["name_key", "set_code"], "left_anti")
+        .join(known, "set_code", "left")
+        .select("name_key", "set_code", "mentions", F.coalesce("_known", F.lit(False)).alias("set_known"))
+    )

@@ -124,3 +124,8 @@ def reissued_printings(spark: SparkSession, folder: str) -> DataFrame:
         for name, table in (("cards", cards), ("prices", stored_prices))
     })
     return gone
+
+
+def missing_printings(spark: SparkSession, folder: str) -> DataFrame:
+    """Printings that stored cards mention but the card table lacks."""
+    return catalog.missing_printings(card_store(spark, folder))

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.operators import decks, lists, similarity
-from cardledger.plans.params import EXAMPLE_FORMATS, EXAMPLE_SETS, LATER_PRICE_FEED
+from cardledger.operators import catalog, decks, lists, similarity
+from cardledger.plans.params import EXAMPLE_FORMATS, EXAMPLE_SETS, LATER_CATALOG_FEED, LATER_PRICE_FEED
 from cardledger.sources import list_files
 from cardledger.sources.tables import (
     card_store,
+    catalog_sets,
     deck_files,
     deck_lines,
     file_checksums,
@@ -149,3 +150,15 @@ def compare_shops(spark: SparkSession, folder: str, feed_file: str = LATER_PRICE
     """What every list costs at each shop, and what the shop would pay for it."""
     feed = price_feed(spark, folder).where(F.col("feed_file") == feed_file)
     return decks.compare_shops(_entries(spark, folder), card_store(spark, folder), feed)
+
+
+def legality_changes(spark: SparkSession, folder: str, feed_file: str = LATER_CATALOG_FEED) -> DataFrame:
+    """Cards that a catalog feed allows or forbids in a format, and how many lists hold them."""
+    before = card_store(spark, folder)
+    after = catalog.upsert_cards(before, catalog.flatten_sets(catalog_sets(spark, folder), feed_file))
+    return decks.legality_changes(before, after, _entries(spark, folder))
+
+
+def trade_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Who could give which missing cards to whom."""
+    return decks.trade_matches(_entries(spark, folder), list_uploads(spark, folder))

@@ -89,4 +89,7 @@ QUERIES = {
     "deck_legality": lists.deck_legality,
     "compare_shops": lists.compare_shops,
     "export_top_preview": jobs.export_top_preview,
+    "legality_changes": lists.legality_changes,
+    "trade_matches": lists.trade_matches,
+    "missing_printings": catalog.missing_printings,
 }
