@@ -26,8 +26,8 @@ LENGTH = 100
 ANCHOR_BYTES = 24
 #: Bytes whose anchors are sought at once; each takes some 80 bytes of memory meanwhile.
 SLICE_BYTES = 1_000_000
-#: Bytes per suffix array.
-BLOCK_BYTES = 2_000_000
+#: Bytes per suffix array, which takes some 100 bytes of memory for each.
+BLOCK_BYTES = 1_000_000
 #: An anchor with more different stretches than this has its passages dealt one by one.
 LARGE_GROUP = 10_000
 
