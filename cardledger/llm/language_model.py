@@ -2,9 +2,9 @@
 
 A small network predicts every word from the two words before and the two after
 it; a document's score is the sum of the log-probabilities of all its words.
-The network learns from all documents: in each round every task trains its own
-copy on one word in twelve, and the copies are averaged. Rounds mask different
-words, so two rounds learn to predict a sixth of all words. Frequent words, more of them in a larger corpus, have an
+The network learns to predict every word of all documents: in each of two rounds
+every task trains its own copy on every other word, and the copies are averaged.
+Frequent words, more of them in a larger corpus, have an
 entry of their own in the vocabulary. Others share one of several by hash, and
 each gets the part of its entry's probability that it has of the entry's
 occurrences. Entries are the leaves of a Huffman tree, so a prediction takes a
@@ -35,9 +35,9 @@ OFFSETS = (-2, -1, 1, 2)
 WIDTH = 16
 ROUNDS = 2
 #: One word in this many is masked in each round.
-MASKED = 12
+MASKED = 2
 #: Words scored at once, and words in one step of training.
-BATCH, STEP = 2048, 256
+BATCH, STEP = 2048, 1024
 RATE = 0.1
 
 
@@ -219,7 +219,7 @@ def train(documents: DataFrame, text_col: str = "text", rounds: int = ROUNDS, di
             for batch in batches:
                 for _, part in text_slices(batch.column(0)):
                     word, context, _, _ = _windows(own, part)
-                    masked = np.flatnonzero(np.arange(len(word)) % MASKED == turn)
+                    masked = np.flatnonzero(np.arange(len(word)) % MASKED == turn % MASKED)
                     for i in range(0, len(masked), STEP):
                         own.step(context[masked[i : i + STEP]], word[masked[i : i + STEP]], seen)
                     steps += len(masked)

@@ -66,7 +66,7 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is toxic, judged by labelled documents outside the held-out fifth."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    index = toxicity.learn(toxicity.labelled_examples(documents, read_table(spark, folder, "labels")))
+    index = toxicity.learn(documents, toxicity.labelled_examples(documents, read_table(spark, folder, "labels")))
     return toxicity.score_documents(documents, index).select(
         "doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"
     )
