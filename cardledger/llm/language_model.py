@@ -37,7 +37,7 @@ ROUNDS = 2
 #: One word in this many is masked in each round.
 MASKED = 2
 #: Words scored at once, and words in one step of training.
-BATCH, STEP = 2048, 1024
+BATCH, STEP = 2048, 4096
 RATE = 0.1
 
 
@@ -119,16 +119,23 @@ class Network:
         """One step of Adagrad on the rows that these words use; ``seen`` adds up squared gradients."""
         hidden = self.hidden(context)
         starts, place, nodes, turns = self.paths(word)
-        output, reached = self.table[nodes], hidden[place]
-        logits = np.einsum("ij,ij->i", output, reached)
-        error = ((1 / (1 + np.exp(np.minimum(-logits, 80))) - turns) / len(word))[:, None]
-        back = np.add.reduceat(error * output, starts) * (1 - hidden**2)
-        rows = np.concatenate([nodes, self.inputs(context).ravel()])
-        slopes = np.concatenate([error * reached, np.repeat(back, len(OFFSETS), 0)])
-        order = np.argsort(rows, kind="stable")
+        output = self.table[nodes]
+        error = (1 / (1 + np.exp(np.minimum(-np.einsum("ij,ij->i", output, hidden[place]), 80))) - turns) / len(word)
+        output *= error[:, None]
+        back = np.add.reduceat(output, starts) * (1 - hidden**2)
+        inputs = self.inputs(context).ravel()
+        self._descend(nodes, hidden, place, error, seen)
+        self._descend(inputs, back, np.repeat(np.arange(len(word)), len(OFFSETS)), None, seen)
+
+    def _descend(self, rows: np.ndarray, source: np.ndarray, at: np.ndarray, weight: np.ndarray | None, seen: np.ndarray) -> None:
+        """Moves table rows against their slopes: the sums of ``source[at]``, weighted if asked."""
+        order = np.argsort(rows)
+        slopes = source[at[order]]
+        if weight is not None:
+            slopes *= weight[order][:, None]
         rows = rows[order]
         first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
-        rows, slope = rows[first], np.add.reduceat(slopes[order], first)
+        rows, slope = rows[first], np.add.reduceat(slopes, first)
         seen[rows] += slope**2
         self.table[rows] -= RATE * slope / np.sqrt(seen[rows] + 1e-8)
 
