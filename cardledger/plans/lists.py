@@ -162,3 +162,8 @@ def legality_changes(spark: SparkSession, folder: str, feed_file: str = LATER_CA
 def trade_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Who could give which missing cards to whom."""
     return decks.trade_matches(_entries(spark, folder), list_uploads(spark, folder))
+
+
+def buildable_decks(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The uploaded decks that each owner's collections come closest to building."""
+    return decks.buildable_decks(_entries(spark, folder), list_uploads(spark, folder), n)

@@ -92,4 +92,6 @@ QUERIES = {
     "legality_changes": lists.legality_changes,
     "trade_matches": lists.trade_matches,
     "missing_printings": catalog.missing_printings,
+    "buildable_decks": lists.buildable_decks,
+    "cheaper_alternatives": stored.cheaper_alternatives,
 }

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardledger.operators import ranking, reports
+from cardledger.operators import alternatives, ranking, reports
 from cardledger.plans.params import EXAMPLE_FORMATS, EXAMPLE_SETS
 from cardledger.session import scratch_path
 from cardledger.sources.tables import card_store, price_store
@@ -95,3 +95,8 @@ def set_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.price_quantiles(*_cards_prices(spark, folder))
+
+
+def cheaper_alternatives(spark: SparkSession, folder: str, formats: str = "legacy", threshold: float = 1.0) -> DataFrame:
+    """For every expensive card legal in a format, the budget card there whose text is most like it."""
+    return alternatives.cheaper_alternatives(*_cards_prices(spark, folder), formats, threshold)
