@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.operators import catalog, decks, lists, similarity
+from cardledger.operators import archetypes, catalog, decks, lists, similarity
 from cardledger.plans.params import EXAMPLE_FORMATS, EXAMPLE_SETS, LATER_CATALOG_FEED, LATER_PRICE_FEED
+from cardledger.session import scratch_path
 from cardledger.sources import list_files
 from cardledger.sources.tables import (
     card_store,
@@ -167,3 +168,16 @@ def trade_matches(spark: SparkSession, folder: str) -> DataFrame:
 def buildable_decks(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The uploaded decks that each owner's collections come closest to building."""
     return decks.buildable_decks(_entries(spark, folder), list_uploads(spark, folder), n)
+
+
+def deck_archetypes(spark: SparkSession, folder: str, k: int = 8, out_dir: str | None = None) -> DataFrame:
+    """Every list's archetype and how well it fits.
+
+    The lists, and each archetype's share of them with its most typical cards, are
+    written as ``lists`` and ``profiles`` to ``out_dir`` or a new shared folder.
+    """
+    target = (out_dir or scratch_path(spark, "archetypes")).rstrip("/")
+    groups, centres = archetypes.deck_archetypes(_entries(spark, folder), k)
+    groups.write.parquet(f"{target}/lists")
+    archetypes.archetype_profiles(groups, centres).write.parquet(f"{target}/profiles")
+    return spark.read.parquet(f"{target}/lists")

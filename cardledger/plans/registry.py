@@ -93,5 +93,6 @@ QUERIES = {
     "trade_matches": lists.trade_matches,
     "missing_printings": catalog.missing_printings,
     "buildable_decks": lists.buildable_decks,
+    "deck_archetypes": lists.deck_archetypes,
     "cheaper_alternatives": stored.cheaper_alternatives,
 }
