@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from cardledger.llm import licences, line_dedup, set_join, toxicity
+from cardledger.llm.bitmap import maybe_among
 from cardledger.llm.union_find import union_find
 
 
@@ -182,3 +183,11 @@ def test_licence_notices_name_the_right_family(spark):
     found = Counter((r.id, r.line_no, r.family) for r in licences.licence_notices(table, model).collect())
     assert found == {(1000 + i, line, family): 2 for i, (_, expected) in enumerate(notices) for line, family in expected}
     assert licences.licence_notices(table.limit(0), model).count() == 0
+
+
+def test_rows_are_ruled_out_before_a_join(spark):
+    rows = spark.range(0, 20_000).selectExpr("id", "xxhash64(id) as item")
+    wanted = rows.where("id % 1000 = 0").select("item")
+    left = {r.id for r in maybe_among(rows, wanted, "item").collect()}
+    assert {*range(0, 20_000, 1000)} <= left and len(left) < 30
+    assert maybe_among(rows, wanted.limit(0), "item").count() == 0
