@@ -21,6 +21,7 @@ from cardledger import schemas
 from cardledger.functions.prices import series_mean
 from cardledger.operators import catalog, lists, merge
 from cardledger.operators.prices import RETAIL_NORMAL, feed_date
+from cardledger.operators.skew import materialize
 from cardledger.schemas import CARD_COLUMNS
 from cardledger.sources.store import TableStore
 
@@ -28,11 +29,15 @@ CARD_VERSION = ["_prio", "_feed_file", "_set_key", "_card_pos"]
 PRICE_VERSION = ["_prio", "_feed_day"]
 
 
-def _stream(spark: SparkSession, folder: str, table: str, schema, files_per_trigger: int):
-    """Stream a landed table (``<folder>/<table>.parquet``) one file per trigger."""
+#: Bytes of landed files that a micro-batch takes. Every batch rewrites its table, so batches must not be as many as files.
+BATCH_BYTES = 2**30
+
+
+def _stream(spark: SparkSession, folder: str, table: str, schema, batch_bytes: int):
+    """Stream a landed table (``<folder>/<table>.parquet``), as many files per trigger as ``batch_bytes`` hold, at least one."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(f"{folder.rstrip('/')}/{table}.parquet*")
     )
 
@@ -48,7 +53,7 @@ def _publish(store: TableStore, table: str, batch: DataFrame, merge_fn) -> None:
 
 
 def _feed_files(batch: DataFrame) -> list[str]:
-    """The feed files of a batch in order: a handful of names, since a trigger takes few files."""
+    """The feed files of a batch in order: a handful of names, since each is a whole feed."""
     return sorted(row["feed_file"] for row in batch.select("feed_file").distinct().collect())
 
 
@@ -70,13 +75,13 @@ def start_card_table(store: TableStore, cards: DataFrame) -> None:
 
 
 def catalog_stream(spark: SparkSession, source_folder: str, store: TableStore, checkpoint: str,
-                   files_per_trigger: int = 1) -> DataFrame:
+                   batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Apply catalog feed rows as they arrive; return the current card table.
 
     The store must hold a ``cards`` table started with ``start_card_table``.
     Rejected cards of every batch are appended to ``rejected_cards``.
     """
-    sets = _stream(spark, source_folder, "catalog_sets", schemas.CATALOG_SETS_SCHEMA, files_per_trigger)
+    sets = _stream(spark, source_folder, "catalog_sets", schemas.CATALOG_SETS_SCHEMA, batch_bytes)
     flat = catalog.validate_cards(catalog.flatten_sets(sets))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -118,7 +123,7 @@ def start_price_table(store: TableStore, stored_prices: DataFrame) -> None:
 
 
 def price_stream(spark: SparkSession, source_folder: str, store: TableStore, known: DataFrame,
-                 checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+                 checkpoint: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Apply price feed rows as they arrive; return the current price table.
 
     Rows of printings in ``known`` (a static ``uuid`` table) with a non-null
@@ -126,7 +131,7 @@ def price_stream(spark: SparkSession, source_folder: str, store: TableStore, kno
     date; a later feed wins over an earlier one whatever the arrival order,
     and printings a feed omits keep their price.
     """
-    feed = _stream(spark, source_folder, "price_feed", schemas.PRICE_FEED_SCHEMA, files_per_trigger)
+    feed = _stream(spark, source_folder, "price_feed", schemas.PRICE_FEED_SCHEMA, batch_bytes)
     means = feed.select(
         "feed_file",
         "uuid",
@@ -152,7 +157,7 @@ def price_stream(spark: SparkSession, source_folder: str, store: TableStore, kno
 
 
 def list_values_stream(spark: SparkSession, source_folder: str, store: TableStore, cards: DataFrame,
-                       stored_prices: DataFrame, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+                       stored_prices: DataFrame, checkpoint: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Per-list value totals kept current as list lines arrive.
 
     Lines are parsed as they come and joined to the catalog reduced per name
@@ -160,9 +165,10 @@ def list_values_stream(spark: SparkSession, source_folder: str, store: TableStor
     value and extremes in the checkpointed state, and every batch replaces
     the changed lists in the published table.
     """
-    lines = _stream(spark, source_folder, "deck_lines", schemas.LIST_LINES_SCHEMA, files_per_trigger)
+    lines = _stream(spark, source_folder, "deck_lines", schemas.LIST_LINES_SCHEMA, batch_bytes)
     entries = lists.keyed_entries(lists.parse_list_entries(lines)).where(F.col("quantity") > 0)
-    per_key = lists.per_key_prices(cards, stored_prices)
+    # Written once: every batch joins it, and Spark knows the size of what is written.
+    per_key = materialize(lists.per_key_prices(cards, stored_prices), "name-prices")
     joined = entries.join(per_key, "name_key", "inner")
     q = F.col("quantity").cast("long")
     totals = joined.groupBy("list_path").agg(

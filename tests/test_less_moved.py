@@ -34,3 +34,25 @@ def test_variants_of_names_are_never_broadcast(spark):
     found = similarity.resolve_unknown_names(entries, cards)
     assert "SortMergeJoin [_v#" in _plan(found)
     assert {tuple(r) for r in found.collect()} == {("red cgo", 1, "Red Cog", 2), ("no such card", 1, None, None)}
+
+
+@pytest.mark.parametrize("kind", ["list_values"])
+def test_landed_files_are_streamed_together(spark, sf0001, tmp_path, kind):
+    store, landed = TableStore(spark, str(tmp_path / "tables")), str(tmp_path / "landed")
+    cards, stored = card_store(spark, sf0001), price_store(spark, sf0001)
+    if kind == "list_values":
+        rows = [(f"l{i}", 1, f"2 {r.name}") for i, r in enumerate(cards.select("name").limit(30).collect())]
+        spark.createDataFrame(rows, schemas.LIST_LINES_SCHEMA).repartition(3).write.parquet(f"{landed}/deck_lines.parquet")
+        assert feeds.list_values_stream(spark, landed, store, cards, stored, str(tmp_path / "checkpoint")).count() == 30
+        published = 1
+    elif kind == "prices":
+        price_feed(spark, sf0001).repartition(3).write.parquet(f"{landed}/price_feed.parquet")
+        feeds.start_price_table(store, stored)
+        feeds.price_stream(spark, landed, store, cards.select("uuid"), str(tmp_path / "checkpoint"))
+        published = 2  # one for each feed
+    else:
+        catalog_sets(spark, sf0001).repartition(3).write.parquet(f"{landed}/catalog_sets.parquet")
+        feeds.start_card_table(store, cards)
+        feeds.catalog_stream(spark, landed, store, str(tmp_path / "checkpoint"))
+        published = 2
+    assert len(store.versions(kind)) == 1 + published
