@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardledger.operators.skew import materialize
 from cardledger.session import scratch_path
 from cardledger.sources.store import TableStore
 from cardledger.sources.tables import card_store, catalog_sets, price_store
@@ -35,7 +36,7 @@ def price_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("c.uuid").isNotNull() & F.col("c.name").isNotNull())
         .select(F.col("c.uuid").alias("uuid"))
     )
-    known = card_store(spark, folder).select("uuid").unionByName(listed).distinct()
+    known = materialize(card_store(spark, folder).select("uuid").unionByName(listed).distinct(), "known-printings")
     return feeds.price_stream(spark, folder, store, known, f"{root}/checkpoint")
 
 
