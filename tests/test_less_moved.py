@@ -36,7 +36,7 @@ def test_variants_of_names_are_never_broadcast(spark):
     assert {tuple(r) for r in found.collect()} == {("red cgo", 1, "Red Cog", 2), ("no such card", 1, None, None)}
 
 
-@pytest.mark.parametrize("kind", ["list_values", "prices"])
+@pytest.mark.parametrize("kind", ["list_values", "prices", "cards"])
 def test_landed_files_are_streamed_together(spark, sf0001, tmp_path, kind):
     store, landed = TableStore(spark, str(tmp_path / "tables")), str(tmp_path / "landed")
     cards, stored = card_store(spark, sf0001), price_store(spark, sf0001)
