@@ -224,9 +224,10 @@ def history_entries(feed: DataFrame) -> DataFrame:
 def merge_history(entries: DataFrame) -> DataFrame:
     """One row per (uuid, day): the price of the latest feed that has that day.
 
-    Order-independent: any order of feeds gives the same rows.
+    Order-independent: any order of feeds gives the same rows. Rows are dealt
+    by printing alone, so the days of one stay together and compress well.
     """
-    won = entries.groupBy("uuid", "price_date").agg(
+    won = entries.repartition("uuid").groupBy("uuid", "price_date").agg(
         F.max_by(F.struct("price", "source_feed", "feed_day"), F.struct("feed_day", "source_feed")).alias("_w")
     )
     return won.select(

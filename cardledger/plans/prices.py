@@ -130,9 +130,9 @@ def append_to_history(spark: SparkSession, history_dir: str, feed: DataFrame) ->
         touched = stored.join(days, "price_date", "left_semi").select(
             "uuid", "price_date", "price", "source_feed", "feed_day"
         )
-        # The days being rewritten are also read here, so cut the lineage to
-        # the old files before overwriting them.
-        merged = prices.merge_history(touched.unionByName(new)).checkpoint(eager=True)
+        # The days being rewritten are also read here, so the merged rows are
+        # written elsewhere before the old files are overwritten.
+        merged = materialize(prices.merge_history(touched.unionByName(new)), "merged-days")
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

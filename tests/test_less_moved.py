@@ -56,3 +56,11 @@ def test_landed_files_are_streamed_together(spark, sf0001, tmp_path, kind):
         feeds.catalog_stream(spark, landed, store, str(tmp_path / "checkpoint"))
         published = 2
     assert len(store.versions(kind)) == 1 + published
+
+
+def test_the_days_of_a_printing_are_shuffled_together(spark):
+    feed = _feed(spark, [("2026-11-30", "u1", {"2026-11-29": 1.0, "2026-11-30": 2.0}), ("2026-12-07", "u1", {"2026-11-30": 3.0})])
+    merged = prices.merge_history(prices.history_entries(feed))
+    plan = _plan(merged)
+    assert "hashpartitioning(uuid#" in plan and ", price_date#" not in plan.split("hashpartitioning(")[1].split(")")[0]
+    assert sorted((str(r.price_date), r.price) for r in merged.collect()) == [("2026-11-29", 1.0), ("2026-11-30", 3.0)]
