@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.prices import series_mean, valid_iso_date
 from cardledger.operators import merge
+from cardledger.operators.skew import materialize
 from cardledger.schemas import FINISHES, PROVIDERS, SIDES
 
 RETAIL_NORMAL = "paper.tcgplayer.retail.normal"
@@ -30,6 +31,15 @@ def distinct_rows(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["feed_file", "uuid"])
 
 
+def _each_once(feed: DataFrame) -> DataFrame:
+    """Like ``distinct_rows``, for few repeats among wide rows: those without a repeat aren't shuffled."""
+    repeated = materialize(
+        feed.groupBy(F.col("feed_file").alias("_file"), F.col("uuid").alias("_uuid")).count().where("count > 1").drop("count"), "repeated-rows"
+    )
+    same = F.col("feed_file").eqNullSafe(F.col("_file")) & F.col("uuid").eqNullSafe(F.col("_uuid"))
+    return feed.join(repeated, same, "left_anti").unionByName(distinct_rows(feed.join(repeated, same, "left_semi")))
+
+
 def retail_series(feed: DataFrame) -> DataFrame:
     """``feed_file, uuid, series``: the retail normal prices, the only part of the record that is read and shuffled."""
     return distinct_rows(feed.select("feed_file", "uuid", F.col(RETAIL_NORMAL).alias("series")))
@@ -46,7 +56,11 @@ def average_prices(feed: DataFrame) -> DataFrame:
 
 
 def price_points(feed: DataFrame) -> DataFrame:
-    """Long form: one row per entry of every provider/side/finish map."""
+    """Long form: one row per entry of every provider/side/finish map.
+
+    Only repeated rows are shuffled to drop the repeats: sorting the nested maps
+    of a whole feed would take more memory than any other step.
+    """
     combos = F.array(
         *[
             F.struct(
@@ -60,7 +74,7 @@ def price_points(feed: DataFrame) -> DataFrame:
             for f in FINISHES
         ]
     )
-    rows = distinct_rows(feed).select("feed_file", "uuid", F.inline(combos))
+    rows = _each_once(feed).select("feed_file", "uuid", F.inline(combos))
     points = rows.select(
         "feed_file", "uuid", "provider", "side", "finish", F.explode("series").alias("price_key", "price")
     )

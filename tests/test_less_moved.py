@@ -64,3 +64,12 @@ def test_the_days_of_a_printing_are_shuffled_together(spark):
     plan = _plan(merged)
     assert "hashpartitioning(uuid#" in plan and ", price_date#" not in plan.split("hashpartitioning(")[1].split(")")[0]
     assert sorted((str(r.price_date), r.price) for r in merged.collect()) == [("2026-11-29", 1.0), ("2026-11-30", 3.0)]
+
+
+def test_only_repeated_feed_rows_are_sorted(spark, monkeypatch):
+    sorted_rows, distinct_rows = [], prices.distinct_rows
+    monkeypatch.setattr(prices, "distinct_rows", lambda feed: sorted_rows.append(feed.count()) or distinct_rows(feed))
+    series = {"2026-11-29": 1.0, "latest": None}
+    points = prices.price_points(_feed(spark, [("2026-11-30", uuid, series) for uuid in ("u1", "u2", "u2", "u3")]))
+    assert sorted((r.uuid, r.price_key) for r in points.collect()) == sorted((u, k) for u in ("u1", "u2", "u3") for k in series)
+    assert sorted_rows == [2]
