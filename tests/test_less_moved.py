@@ -73,3 +73,20 @@ def test_only_repeated_feed_rows_are_sorted(spark, monkeypatch):
     points = prices.price_points(_feed(spark, [("2026-11-30", uuid, series) for uuid in ("u1", "u2", "u2", "u3")]))
     assert sorted((r.uuid, r.price_key) for r in points.collect()) == sorted((u, k) for u in ("u1", "u2", "u3") for k in series)
     assert sorted_rows == [2]
+
+
+def test_entries_of_other_sets_are_dropped_before_they_are_placed(spark, monkeypatch):
+    written, materialize = {}, lists.materialize
+
+    def spy(df, purpose):
+        rows = materialize(df, purpose)
+        written[purpose] = rows.count()
+        return rows
+
+    monkeypatch.setattr(lists, "materialize", spy)
+    cards = _cards(spark, [("u1", "Red Cog", "AA"), ("u2", "Blue Pin", "BB"), ("u3", "Red Cog", "BB")])
+    entries = spark.createDataFrame([("l", i, name, 2) for i, name in enumerate(["Blue Pin", "red cog", "Other"])], "list_path string, line_no int, name string, quantity int")
+    stored = spark.createDataFrame([("u1", 1.5)], "uuid string, average_price double")
+    rows = lists.price_list(entries, cards, stored, sets="AA").select("row_pos", "line_no", "uuid", "price").collect()
+    assert sorted(map(tuple, rows)) == [(1, 1, "u1", 1.5), (2, 1, "u1", 1.5)]
+    assert written["entries"] == 1
