@@ -75,7 +75,8 @@ def test_only_repeated_feed_rows_are_sorted(spark, monkeypatch):
     assert sorted_rows == [2]
 
 
-def test_entries_of_other_sets_are_dropped_before_they_are_placed(spark, monkeypatch):
+@pytest.mark.parametrize("formats", [None, "modern"])
+def test_entries_of_other_sets_are_dropped_before_they_are_placed(spark, monkeypatch, formats):
     written, materialize = {}, lists.materialize
 
     def spy(df, purpose):
@@ -87,6 +88,6 @@ def test_entries_of_other_sets_are_dropped_before_they_are_placed(spark, monkeyp
     cards = _cards(spark, [("u1", "Red Cog", "AA"), ("u2", "Blue Pin", "BB"), ("u3", "Red Cog", "BB")])
     entries = spark.createDataFrame([("l", i, name, 2) for i, name in enumerate(["Blue Pin", "red cog", "Other"])], "list_path string, line_no int, name string, quantity int")
     stored = spark.createDataFrame([("u1", 1.5)], "uuid string, average_price double")
-    rows = lists.price_list(entries, cards, stored, sets="AA").select("row_pos", "line_no", "uuid", "price").collect()
+    rows = lists.price_list(entries, cards, stored, sets="AA", formats=formats).select("row_pos", "line_no", "uuid", "price").collect()
     assert sorted(map(tuple, rows)) == [(1, 1, "u1", 1.5), (2, 1, "u1", 1.5)]
     assert written["entries"] == 1
