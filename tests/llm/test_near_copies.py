@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cardledger.llm import licences, line_dedup, set_join, toxicity
 from cardledger.llm.bitmap import maybe_among
@@ -185,6 +186,20 @@ def test_licence_notices_name_the_right_family(spark):
     assert licences.licence_notices(table.limit(0), model).count() == 0
 
 
+def test_all_ordinary_paragraphs_set_the_lead_of_a_licence(spark):
+    rng = random.Random(13)
+    known = [text for _, text in licences.NOTICES if "licen" not in text.lower()]
+    lines = [sentence(rng, 12) if rng.random() > 0.01 else rng.choice(known) + " " + " ".join(rng.choices("copy free general public any".split(), k=2)) for _ in range(12_000)]
+    table = spark.createDataFrame([(i, "\n".join(lines[4 * i:4 * i + 4])) for i in range(3000)], "doc_id long, text string")
+    model = licences.train(table)
+    ordinary = licences.paragraphs(table, "doc_id", "text").where("not lower(text) rlike 'licen[cs]e|copyright'")
+    hits = ordinary.select(licences.once(licences.words(F.col("text"))).alias("words")).select(
+        licences.once(model.hits(licences.grams(F.col("words")))).alias("hits")
+    )
+    leads = sorted(r.lead for r in hits.select(F.array_max(model.scores(F.col("hits")))["score"].alias("lead")).collect())
+    assert model.lead > 0 and model.lead == pytest.approx(leads[math.ceil(len(leads) * licences.STAYS_UNKNOWN) - 1], abs=1e-4)
+
+
 def test_rows_are_ruled_out_before_a_join(spark):
     rows = spark.range(0, 20_000).selectExpr("id", "xxhash64(id) as item")
     wanted = rows.where("id % 1000 = 0").select("item")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 
 from cardledger import schemas
-from cardledger.operators import lists, prices, similarity
+from cardledger.operators import alternatives, decks, lists, prices, similarity
 from cardledger.sources.store import TableStore
 from cardledger.sources.tables import card_store, catalog_sets, price_feed, price_store
 from cardledger.streaming import feeds
@@ -91,3 +93,42 @@ def test_entries_of_other_sets_are_dropped_before_they_are_placed(spark, monkeyp
     rows = lists.price_list(entries, cards, stored, sets="AA", formats=formats).select("row_pos", "line_no", "uuid", "price").collect()
     assert sorted(map(tuple, rows)) == [(1, 1, "u1", 1.5), (2, 1, "u1", 1.5)]
     assert written["entries"] == 1
+
+
+def test_list_values_are_summed_a_few_days_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(lists, "DAYS_AT_ONCE", 2)
+    cards = _cards(spark, [("u1", "Red Cog", "AA"), ("u2", "Red Cog", "BB"), ("u3", "Blue Pin", "AA"), ("u4", "No Price", "AA")])
+    rows = [("l", 1, "red cog", 2), ("l", 70_000, "Red Cog", 1), ("l", 3, "blue pin", 5), ("m", 1, "Blue Pin", 1), ("m", 2, "Red Cog", 0), ("n", 1, "no price", 1)]
+    entries = spark.createDataFrame(rows, "list_path string, line_no int, name string, quantity int")
+    days = [datetime.date(2026, 11, day) for day in (1, 2, 3, 5, 8)]
+    prices_by_day = [(u, day, i + 0.5) for i, day in enumerate(days) for u in ("u1", "u2", "u3") if (u, i) not in {("u2", 1), ("u3", 4), ("u3", 0)}]
+    found = lists.list_value_history(entries, cards, spark.createDataFrame(prices_by_day, "uuid string, price_date date, price double"))
+    copies = {"l": {"u1": 3, "u2": 3, "u3": 5}, "m": {"u3": 1}}
+    expected = {}
+    for path, own in copies.items():
+        for u, day, price in prices_by_day:
+            if u in own:
+                value, priced = expected.get((path, day), (0, 0))
+                expected[path, day] = value + own[u] * price, priced + own[u]
+    assert sorted(map(tuple, found.collect())) == sorted((*key, *sums) for key, sums in expected.items())
+
+
+def test_cards_with_the_same_words_are_found_without_a_search(spark, monkeypatch):
+    monkeypatch.setattr(alternatives, "ROUNDS", ())
+    rows = [("dear", "Old Lens", ["B"], 5.0), ("own", "old lens", [], 0.1), ("best", "New Lens", ["B"], 0.3), ("next", "A Lens", [], 0.4), ("red", "Red Lens", ["R"], 0.2)]
+    cards = spark.createDataFrame(
+        [{"uuid": u, "name": n, "set_code": "AA", "is_reprint": 0, "legalities": {"legacy": "Legal"}, "type": "Artifact", "text": "Draw a card", "color_identity": c} for u, n, c, _ in rows],
+        schemas.CARD_SCHEMA,
+    )
+    stored = spark.createDataFrame([(u, p) for u, _, _, p in rows], "uuid string, average_price double")
+    found = alternatives.cheaper_alternatives(cards, stored, "legacy").collect()
+    assert [(r.uuid, r.alternative, r.similarity) for r in found] == [("dear", "best", 1.0)]
+
+
+def test_pairs_of_cards_carry_numbers(spark, monkeypatch):
+    seen, pairs = [], decks._pairs_in_lists
+    monkeypatch.setattr(decks, "_pairs_in_lists", lambda *args: seen.append(pairs(*args)) or seen[-1])
+    rows = [(f"l{i}", line, name, 1) for i in range(6) for line, name in enumerate(["zinc", "ash", "oak"][: 2 + i % 2])]
+    found = decks.cards_played_together(spark.createDataFrame(rows, "list_path string, line_no int, name string, quantity int"), 3)
+    assert {tuple(r) for r in found.collect()} == {("ash", "zinc", 6, 6, 6, 1.0), ("ash", "oak", 3, 6, 3, 1.0), ("oak", "zinc", 3, 3, 6, 1.0)}
+    assert dict(seen[0].dtypes) == {"card_a": "bigint", "card_b": "bigint"}
