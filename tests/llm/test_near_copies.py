@@ -200,6 +200,24 @@ def test_all_ordinary_paragraphs_set_the_lead_of_a_licence(spark):
     assert model.lead > 0 and model.lead == pytest.approx(leads[math.ceil(len(leads) * licences.STAYS_UNKNOWN) - 1], abs=1e-4)
 
 
+def test_paragraphs_with_the_same_notice_words_are_learnt_as_one_row(spark, monkeypatch):
+    written, materialize = [], licences.materialize
+    monkeypatch.setattr(licences, "materialize", lambda df, purpose: written.append(materialize(df, purpose)) or written[-1])
+    table = spark.createDataFrame([(i, f"zebra{i} of the\nquagga{i}\nunder the{i} terms") for i in range(300)], "doc_id long, text string")
+    model = licences.train(table)
+    assert sorted(r.paragraphs for r in written[0].collect()) == [300, 300, 300]
+
+    text = "the terms of the licence of the licence: you may copy, may copy of"
+    known = ["copy", "may copy", "of the", "the licence", "zebra"]
+    own = licences.words(F.lit(text))
+    hits = model.hits(licences.grams(own))
+    row = spark.range(1).select(
+        licences.known_grams(own, known).alias("known"), model.highest(hits).alias("highest"), F.array_max(model.scores(hits))["score"].alias("score")
+    ).first()
+    assert sorted(row.known) == ["copy", "may copy", "of the", "the licence"]
+    assert row.highest >= row.score
+
+
 def test_rows_are_ruled_out_before_a_join(spark):
     rows = spark.range(0, 20_000).selectExpr("id", "xxhash64(id) as item")
     wanted = rows.where("id % 1000 = 0").select("item")
