@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import random
 
 import pytest
 
@@ -125,6 +126,22 @@ def test_cards_with_the_same_words_are_found_without_a_search(spark, monkeypatch
     assert [(r.uuid, r.alternative, r.similarity) for r in found] == [("dear", "best", 1.0)]
 
 
+def test_cards_that_only_share_common_words_are_not_compared_at_high_similarity(spark, monkeypatch):
+    pairs, join = [], alternatives.salted_join
+    monkeypatch.setattr(alternatives, "ROUNDS", (0.8,))
+    monkeypatch.setattr(alternatives, "salted_join", lambda *args: pairs.append(join(*args)) or pairs[-1])
+    rng, words = random.Random(3), [f"word{i}" for i in range(40)]
+    texts = {f"u{i:02}": rng.sample(words, 20) for i in range(60)}
+    texts |= {"like": texts["u00"][2:] + ["new"]}  # 18 of 21 words shared; u00 is dear
+    cards = spark.createDataFrame(
+        [{"uuid": u, "name": u, "set_code": "AA", "is_reprint": 0, "legalities": {"legacy": "Legal"}, "text": " ".join(text)} for u, text in texts.items()], schemas.CARD_SCHEMA
+    )
+    stored = spark.createDataFrame([(u, 0.5 if u == "like" or int(u[1:]) % 2 else 5.0) for u in texts], "uuid string, average_price double")
+    found = {r.uuid: (r.alternative, r.similarity) for r in alternatives.cheaper_alternatives(cards, stored, "legacy").collect()}
+    assert len(found) == 30 and found.pop("u00") == ("like", 18 / 21) and set(found.values()) == {(None, None)}
+    assert len(pairs) == 1 and 0 < pairs[0].select("look", "its_name_key").distinct().count() < 30 * 31 / 2
+
+
 def test_pairs_of_cards_carry_numbers(spark, monkeypatch):
     seen, pairs = [], decks._pairs_in_lists
     monkeypatch.setattr(decks, "_pairs_in_lists", lambda *args: seen.append(pairs(*args)) or seen[-1])
