@@ -149,3 +149,11 @@ def test_pairs_of_cards_carry_numbers(spark, monkeypatch):
     found = decks.cards_played_together(spark.createDataFrame(rows, "list_path string, line_no int, name string, quantity int"), 3)
     assert {tuple(r) for r in found.collect()} == {("ash", "zinc", 6, 6, 6, 1.0), ("ash", "oak", 3, 6, 3, 1.0), ("oak", "zinc", 3, 3, 6, 1.0)}
     assert dict(seen[0].dtypes) == {"card_a": "bigint", "card_b": "bigint"}
+
+
+def test_lists_are_read_once_to_find_similar_ones(spark):
+    names = [f"card {i}" for i in range(20)]
+    rows = [(path, i, name, 1) for path, own in (("a", names), ("b", names[1:]), ("c", names[:10])) for i, name in enumerate(own)]
+    found = similarity.similar_lists(spark.createDataFrame(rows, "list_path string, line_no int, name string, quantity int"))
+    assert "ExistingRDD" not in _plan(found) and "LocalTableScan" not in _plan(found)
+    assert [tuple(r) for r in found.collect()] == [("a", "b", 19, 0.95)]
