@@ -395,7 +395,8 @@ def preview_rows(entries: DataFrame, cards: DataFrame, prices: DataFrame, k: int
     edge = edge.select(
         "list_path", "name_key", "name", "_q", "_nbase", "total_rows", F.explode(ranks).alias("_rank")
     )
-    pairs = salted_join(e, edge, ["list_path", "name_key"], ["line_no"], "inner", hot_key_rows)
+    # An entry meets few rows of its list's edge, so counting hot keys first would move the entries more often than the join does.
+    pairs = e.join(edge, ["list_path", "name_key"])
     rows = _printing_rows(pairs, ranked, ["list_path", "line_no"], ["name", "_rank"], hot_key_rows)
     start, qty = F.col("_start"), F.col("quantity")
     is_last = (start + qty == total) & (total > k)

@@ -157,3 +157,14 @@ def test_lists_are_read_once_to_find_similar_ones(spark):
     found = similarity.similar_lists(spark.createDataFrame(rows, "list_path string, line_no int, name string, quantity int"))
     assert "ExistingRDD" not in _plan(found) and "LocalTableScan" not in _plan(found)
     assert [tuple(r) for r in found.collect()] == [("a", "b", 19, 0.95)]
+
+
+def test_entries_meet_the_edges_of_their_list_in_a_plain_join(spark, monkeypatch):
+    keys, join = [], lists.salted_join
+    monkeypatch.setattr(lists, "salted_join", lambda big, small, key, *args, **more: keys.append(key) or join(big, small, key, *args, **more))
+    cards = _cards(spark, [("u1", "Red Cog", "AA"), ("u2", "Red Cog", "BB"), ("u3", "Blue Pin", "AA")])
+    entries = spark.createDataFrame([("l", 1, "red cog", 7), ("l", 2, "blue pin", 1), ("l", 3, "Red Cog", 1)], "list_path string, line_no int, name string, quantity int")
+    found = lists.preview_rows(entries, cards, spark.createDataFrame([("u1", 1.5)], "uuid string, average_price double"))
+    rows = sorted((r.row_pos, r.total_rows, r.name_label, r.set_code) for r in found.collect())
+    assert rows == [(1, 17, "Blue Pin", "AA"), *((i, 17, "Red Cog", "AA") for i in range(2, 10)), (10, 17, "Red Cog", "BB"), (17, 17, "Red Cog", "BB")]
+    assert keys and ["list_path", "name_key"] not in keys
