@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cardledger.llm import phrases, repeated_passages, turn_repair
@@ -175,3 +176,19 @@ def test_conversations_with_missing_values(spark):
     assert [tuple(r) for r in report.collect()] == [(1, 2, 1, 1, 0, 2, 8, "DKDK")]
     assert sorted((r.role, r.text) for r in repaired.collect()) == [("assistant", "Yes."), ("user", "Hi.")]
     assert turn_repair.repair_conversations(table.limit(0))[1].count() == 0
+
+
+def test_phrases_are_handed_to_the_trie_in_small_parts(monkeypatch):
+    handed = []
+
+    class Trie(phrases.PhraseTrie):
+        def add(self, language, found, counts):
+            handed.append(len(found))
+            return super().add(language, found, counts)
+
+    monkeypatch.setattr(phrases, "PhraseTrie", Trie)
+    monkeypatch.setattr(phrases, "HANDED", 3)
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "en"], "text": ["a b c d e f g", "A b. c d"]})
+    counts = {r["phrase"]: r["n"] for part in phrases._count_phrases(iter([batch]), (1,), None) for r in part.to_pylist()}
+    assert counts == {"": 11, "a": 2, "b": 2, "c": 2, "d": 2, "e": 1, "f": 1, "g": 1}
+    assert max(handed) == 3
