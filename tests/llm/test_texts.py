@@ -110,3 +110,18 @@ def test_rare_words_get_their_own_share_of_probability(spark):
     assert whole.keys() == joined.keys() and all(abs(whole[i] - joined[i]) < 1e-3 for i in whole)
     assert max(whole[i] for i in range(400, 4401)) < min(whole[i] for i in range(400)) and whole[4400] < whole[400]
     assert 0.9 < sum(math.exp(whole[i]) for i in range(4400)) < 1.001
+
+
+def test_nodes_next_to_the_root_learn_like_all_others(monkeypatch):
+    rng, tables = np.random.default_rng(5), []
+    frequent, shares = np.arange(1, 41, dtype=np.uint64), rng.random(50)
+    context, word = rng.integers(0, 51, (300, 4)), rng.integers(1, 51, 300)
+    for top in (1, 8, 1000):
+        monkeypatch.setattr(language_model, "TOP", top)
+        network = language_model.Network.untrained(frequent, shares / shares.sum())
+        seen = np.zeros_like(network.table)
+        for _ in range(3):
+            network.step(context, word, seen)
+        tables.append((network.table, network.log_probabilities(context, word)))
+    for table, logs in tables[1:]:
+        assert np.allclose(table, tables[0][0], atol=1e-4) and np.allclose(logs, tables[0][1], atol=1e-4)
