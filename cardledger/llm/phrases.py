op13_collocations: count pairs and runs of three words by hash before they become text

Symptom: CPU time and shuffled data of op13_collocations grew faster than the documents; five times the text moved eight times the data.
Evidence: On 0.51 GB, 915 of 1391 MB shuffled were pairs of frequent words written out as text. The larger the corpus, the more words pass the fixed least count, so ever more pairs were written, nearly all of them too rare to matter.
Fix: Pairs, then runs of three words, are first counted by a hash, as plain numbers. Only phrases whose hash is frequent are turned into text and counted exactly. Results are the same.
Effect: at 0.6 GB of input CPU 1153 -> 734 s, shuffle 1.51 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 2.41 GB, longest task 43 -> 19 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 18149 -> 9112 s, shuffle 18.78 -> 9.54 GB, spill 15.93 -> 5.50 GB, read 18.07 -> 24.09 GB, longest task 221 -> 100 s, peak JVM execution memory of a task 885 -> 705 MB; with hot keys, at 0.6 GB of input CPU 363 -> 340 s, shuffle 0.32 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.71 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 174 -> 174 MB.

@@ -1,11 +1,13 @@
 """Collocations: phrases of two to five words that occur together far more often than their parts suggest.
 
-Counting goes by length: a phrase can only be frequent when its parts are. The
-first pass counts words, the second pairs of frequent words, the third longer
-runs of frequent pairs. What is known to be frequent reaches the tasks as a
-bitmap of fixed size: where two phrases share a bit, a rare one is counted too,
-which costs time but changes no result. Each task counts in a HAT-trie, and Spark merges the
-sorted runs that the tries give back.
+A phrase can only be frequent when its parts are. The first pass counts words.
+The next two count pairs of frequent words, and runs of three words whose pairs
+are frequent, by a hash alone: nearly all of them are rare, and need never be
+turned into text. The last pass counts the phrases that are left. What may be
+frequent reaches the tasks as a bitmap of fixed size: where two phrases share a
+bit or a hash, a rare one is counted too, which costs time but changes no
+result. Each task counts in a HAT-trie, and Spark merges the sorted runs that
+the tries give back.
 """
 
 from __future__ import annotations
@@ -24,12 +26,15 @@ from cardledger.llm.phrase_trie import PhraseTrie
 from cardledger.session import checkpoint_dir
 
 LONGEST = 5
-#: Lengths counted in each pass over the texts.
-PASSES = [(1,), (2,), (3, 4, 5)]
+#: Lengths that are counted by a hash first, and the numbers that these hashes are cut to (a multiple of ``BITS``).
+HASHED, HASHES = (2, 3), 2**32
 #: Bytes of text whose phrases are looked up together, and phrases that are handed to the trie at a time.
 #: Both bound what a task holds beside the trie.
 SLICE, HANDED = 2_000_000, 50_000
+#: Hashes that a task gathers before it counts them.
+GATHERED = 1_000_000
 
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.isin(np.arange(256), [0x20, 0x09])
@@ -52,13 +57,58 @@ def _words(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, np.cumsum(breaks, dtype=np.int64)[starts] + row, row
 
 
-def _bits(languages: pa.Array, phrases: pa.Array) -> np.ndarray:
-    """The bit that stands for each phrase of a language in the map of frequent phrases."""
-    data, bounds = text_bytes(pc.binary_join_element_wise(languages, phrases, "\n"))
+def _text_hashes(column: pa.Array) -> np.ndarray:
+    """A 64-bit hash of every text."""
+    encoded = column.dictionary_encode()
+    data, bounds = text_bytes(pc.binary_join_element_wise(encoded.dictionary, "", "\n"))  # a line end each, so none is empty
     place = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
-    powers = np.cumprod(np.full(int(place.max(initial=0)) + 1, 0x9E3779B97F4A7C15, np.uint64))
+    powers = np.cumprod(np.full(int(place.max(initial=0)) + 1, _BASE, np.uint64))
     sums = np.add.reduceat((data.astype(np.uint64) + np.uint64(1)) * powers[place], bounds[:-1]) if len(data) else np.zeros(0, np.uint64)
-    return (mix(sums) % np.uint64(BITS)).astype(np.int64)
+    return mix(sums)[encoded.indices.to_numpy()]
+
+
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A hash of two things in this order, from their own hashes."""
+    return mix(first * _BASE + second)
+
+
+def _may_be_frequent(frequent: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return has_bits(frequent, (hashes % np.uint64(BITS)).astype(np.int64))
+
+
+def _goes_on(at: np.ndarray, size: int, piece: np.ndarray) -> np.ndarray:
+    """Which runs of ``size - 1`` words, beginning at ``at``, are followed by another of them in their piece."""
+    alive = np.zeros(len(piece) + 1, bool)
+    alive[at] = True
+    return alive[at + 1] & (at + size <= len(piece)) & (piece[np.minimum(at + size - 1, len(piece) - 1)] == piece[at])
+
+
+def _count_hashes(batches: Iterator[pa.RecordBatch], size: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How often runs of ``size`` words occur whose shorter parts may be frequent, by a hash of language and run."""
+    held, n = [], 0
+
+    def rows():
+        hashes, times = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(hashes.astype(np.int64)), pa.array(times)], ["hash", "n"])
+
+    for batch in batches:
+        for begin, texts in text_slices(batch["text"], SLICE):
+            words, piece, row = _words(texts)
+            runs = hashes = _joined(_text_hashes(batch["lang"].slice(begin, len(texts)))[row], _text_hashes(words))
+            at = np.arange(len(hashes))
+            for longer in range(2, size + 1):
+                kept = _may_be_frequent(frequent, runs)
+                at, runs = at[kept], runs[kept]
+                going_on = _goes_on(at, longer, piece)
+                at = at[going_on]
+                runs = _joined(runs[going_on], hashes[at + longer - 1])
+            held.append(runs % np.uint64(HASHES))
+            n += len(runs)
+            if n >= GATHERED:
+                yield rows()
+                held, n = [], 0
+    if n:
+        yield rows()
 
 
 def _count_phrases(batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...], frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
@@ -82,15 +132,19 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...], fr
             ids, known = encoded.indices.to_numpy().astype(np.int64), len(encoded.dictionary)
             languages = batch["lang"].slice(begin, len(texts)).dictionary_encode()
             language = languages.indices.to_numpy()[row].astype(np.int64)
+            if frequent is not None:
+                runs = hashes = _joined(_text_hashes(languages)[row], _text_hashes(encoded))
             group = language  # a number for each run of words that is still of interest, from every word on
             at = np.arange(len(ids))
             for size in range(1, max(sizes) + 1):
                 if size > 1:
-                    alive = np.zeros(len(ids) + 1, bool)
-                    alive[at] = True
-                    going_on = alive[at + 1] & (piece[np.minimum(at + size - 1, len(ids) - 1)] == piece[at])
-                    going_on &= at + size <= len(ids)
+                    going_on = _goes_on(at, size, piece)
                     at, group = at[going_on], group[going_on]
+                    if frequent is not None:
+                        runs = _joined(runs[going_on], hashes[at + size - 1])
+                if frequent is not None and size <= max(HASHED):
+                    kept = _may_be_frequent(frequent, runs)
+                    at, group, runs = at[kept], group[kept], runs[kept]
                 _, first, group, times = np.unique(
                     group * known + ids[at + size - 1], return_index=True, return_inverse=True, return_counts=True
                 )
@@ -109,21 +163,13 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...], fr
                             yield from rows(trie.add(name, phrases(first[part]).to_numpy(zero_copy_only=False).tolist(), times[part].tolist()))
                         if size == 1:
                             yield from rows(trie.add(name, [""], [int(times[own].sum())]))
-                else:
-                    bits = _bits(languages.dictionary.take(pa.array(language[first])), phrases(first))
-                    kept = has_bits(frequent, bits)[group]
-                    at, group = at[kept], group[kept]
     yield from rows(trie.spill())
 
 
-def _phrase_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([pa.array(_bits(batch["lang"], batch["phrase"]) + 1)], ["bit"])
-
-
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """The map of the given phrases."""
-    return bitmap(phrases.select("lang", "phrase").mapInArrow(_phrase_bits, "bit long"))
+        hashes = _joined(_text_hashes(batch["lang"]), _text_hashes(batch["phrase"]))
+        yield pa.RecordBatch.from_arrays([pa.array((hashes % np.uint64(BITS)).astype(np.int64) + 1)], ["bit"])
 
 
 def phrase_counts(documents: DataFrame, least: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -131,21 +177,22 @@ def phrase_counts(documents: DataFrame, least: int, text_col: str = "text", lang
     spark = documents.sparkSession
     checkpoint_dir(spark)
     texts = documents.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    counted, frequent = None, None
-    for sizes in PASSES:
+
+    def counted(sizes: tuple[int, ...], frequent: np.ndarray | None = None) -> DataFrame:
         shared = None if frequent is None else spark.sparkContext.broadcast(frequent)
-        found = (
-            texts.mapInArrow(
-                lambda batches, sizes=sizes, shared=shared: _count_phrases(batches, sizes, shared and shared.value),
-                "lang string, phrase string, n long",
-            )
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
-            .checkpoint()
+        found = texts.mapInArrow(
+            lambda batches: _count_phrases(batches, sizes, shared and shared.value), "lang string, phrase string, n long"
         )
-        counted = found if counted is None else counted.unionByName(found)
-        if sizes != PASSES[-1]:
-            frequent = _bitmap(found) if frequent is None else frequent | _bitmap(found)
-    return counted
+        return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == "")).checkpoint()
+
+    words = counted((1,))
+    frequent = bitmap(words.select("lang", "phrase").mapInArrow(_word_bits, "bit long"))
+    for size in HASHED:
+        shared = spark.sparkContext.broadcast(frequent)
+        hashes = texts.mapInArrow(lambda batches, size=size, shared=shared: _count_hashes(batches, size, shared.value), "hash long, n long")
+        often = hashes.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        frequent = frequent | bitmap(often.select((F.col("hash") % BITS + 1).alias("bit")))
+    return words.unionByName(counted(tuple(range(2, LONGEST + 1)), frequent))
 
 
 def collocations(documents: DataFrame, least: int = 100, best: int = 2000, text_col: str = "text",

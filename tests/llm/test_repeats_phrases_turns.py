@@ -192,3 +192,24 @@ def test_phrases_are_handed_to_the_trie_in_small_parts(monkeypatch):
     counts = {r["phrase"]: r["n"] for part in phrases._count_phrases(iter([batch]), (1,), None) for r in part.to_pylist()}
     assert counts == {"": 11, "a": 2, "b": 2, "c": 2, "d": 2, "e": 1, "f": 1, "g": 1}
     assert max(handed) == 3
+
+
+def test_phrases_that_cannot_be_frequent_never_become_text():
+    """Words may all be frequent while most of their pairs and longer runs are rare."""
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 4, "text": ["a b c", "A B c, b a", "c a b", ""]})
+    frequent = np.zeros(phrases.BITS // 8, np.uint8)
+
+    def mark(hashes):
+        for bit in (hashes % np.uint64(phrases.BITS)).astype(int):
+            frequent[bit >> 3] |= 1 << (bit & 7)
+
+    def counted(size):
+        found = {r["hash"]: r["n"] for part in phrases._count_hashes(iter([batch]), size, frequent) for r in part.to_pylist()}
+        mark(np.array([h for h, n in found.items() if n > 1], np.uint64))
+        return sorted(found.values())
+
+    mark(phrases._joined(phrases._text_hashes(pa.array(["en"] * 3)), phrases._text_hashes(pa.array(["a", "b", "c"]))))
+    assert counted(2) == [1, 1, 2, 3]
+    assert counted(3) == [2]
+    counts = {r["phrase"]: r["n"] for part in phrases._count_phrases(iter([batch]), (2, 3, 4, 5), frequent) for r in part.to_pylist()}
+    assert counts == {"a b": 3, "b c": 2, "a b c": 2}
