@@ -235,13 +235,19 @@ def history_entries(feed: DataFrame) -> DataFrame:
     ).where(F.col("price_date").isNotNull() & F.col("price").isNotNull())
 
 
-def merge_history(entries: DataFrame) -> DataFrame:
+def merge_history(entries: DataFrame, by_day: bool = False, tasks: int | None = None) -> DataFrame:
     """One row per (uuid, day): the price of the latest feed that has that day.
 
     Order-independent: any order of feeds gives the same rows. Rows are dealt
     by printing alone, so the days of one stay together and compress well.
+    Each task sorts its rows by printing and day to merge them, or with
+    ``by_day`` by day and printing: a table partitioned by day is then written
+    in that order, without a second sort that holds all rows again. Without
+    ``tasks``, Spark chooses their number.
     """
-    won = entries.repartition("uuid").groupBy("uuid", "price_date").agg(
+    keys = ["price_date", "uuid"] if by_day else ["uuid", "price_date"]
+    dealt = entries.repartition("uuid") if tasks is None else entries.repartition(tasks, "uuid")
+    won = dealt.groupBy(*keys).agg(
         F.max_by(F.struct("price", "source_feed", "feed_day"), F.struct("feed_day", "source_feed")).alias("_w")
     )
     return won.select(

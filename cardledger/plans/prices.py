@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,10 @@ from cardledger.session import scratch_path
 from cardledger.sources.store import TableStore
 from cardledger.sources.tables import card_store, catalog_sets, deck_lines, price_feed, price_store
 
+#: Rows of the price history that one task merges, about. They take 20 times the room in memory that they take
+#: in a shuffle, so Spark, which goes by the shuffled size, would give a task more than it can hold.
+ROWS_AT_ONCE = 2_000_000
+
 
 def _feed_files(day: str) -> tuple[str, str]:
     return f"feeds/catalog_{day}.jsonl.gz", f"feeds/prices_{day}.jsonl.gz"
@@ -121,20 +127,23 @@ def set_price_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_to_history(spark: SparkSession, history_dir: str, feed: DataFrame) -> None:
     """Merge one or more feed files into the stored history, touching only their days."""
-    new = prices.history_entries(feed)
+    entries = prices.history_entries(feed)
+    rows = feed.agg(F.sum(F.size(prices.RETAIL_NORMAL))).first()[0] or 0
     stored = _read_history(spark, history_dir)
-    if stored is None:
-        merged = prices.merge_history(new)
-    else:
-        days = new.select("price_date").distinct()
+    if stored is not None:
+        days = materialize(entries.select("price_date").distinct(), "touched-days")
         touched = stored.join(days, "price_date", "left_semi").select(
             "uuid", "price_date", "price", "source_feed", "feed_day"
         )
-        # The days being rewritten are also read here, so the merged rows are
-        # written elsewhere before the old files are overwritten.
-        merged = materialize(prices.merge_history(touched.unionByName(new)), "merged-days")
+        rows += touched.count()
+        entries = touched.unionByName(entries)
+    tasks = math.ceil(rows / ROWS_AT_ONCE)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        tasks = None  # Spark makes as many by itself, and fewer files of few rows
+    # The days being rewritten are also read here. Dynamic overwrite replaces
+    # their files only after every task has read and written its rows.
     (
-        merged.write.mode("overwrite")
+        prices.merge_history(entries, by_day=True, tasks=tasks).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("price_date")
         .parquet(history_dir)

@@ -9,6 +9,7 @@ import pytest
 
 from cardledger import schemas
 from cardledger.operators import alternatives, decks, lists, prices, similarity
+from cardledger.plans import prices as plans
 from cardledger.sources.store import TableStore
 from cardledger.sources.tables import card_store, catalog_sets, price_feed, price_store
 from cardledger.streaming import feeds
@@ -168,3 +169,21 @@ def test_entries_meet_the_edges_of_their_list_in_a_plain_join(spark, monkeypatch
     rows = sorted((r.row_pos, r.total_rows, r.name_label, r.set_code) for r in found.collect())
     assert rows == [(1, 17, "Blue Pin", "AA"), *((i, 17, "Red Cog", "AA") for i in range(2, 10)), (10, 17, "Red Cog", "BB"), (17, 17, "Red Cog", "BB")]
     assert keys and ["list_path", "name_key"] not in keys
+
+
+@pytest.mark.parametrize("at_once", [2_000_000, 0.1])
+def test_history_by_day_is_written_without_a_second_sort(spark, scratch, monkeypatch, at_once):
+    monkeypatch.setattr(plans, "ROWS_AT_ONCE", at_once)
+    first = ("2026-01-03", "u1", {"2026-01-01": 1.0, "2026-01-02": 2.0, "no date": 9.0})
+    early = _feed(spark, [first, first, ("2026-01-03", "u2", {"2026-01-02": None}), ("2026-01-03", "u3", None)])
+    late = _feed(spark, [("2026-01-09", "u1", {"2026-01-02": 5.0}), ("2026-01-09", "u2", {"2026-01-08": 3.0})])
+    for feed in (early, late, late.limit(0)):
+        plans.append_to_history(spark, f"{scratch}/history", feed)
+    kept = spark.read.parquet(f"{scratch}/history").select("uuid", "price_date", "price", "source_feed", "feed_day")
+    everything = prices.history_entries(early.unionByName(late))
+    merged = prices.merge_history(everything, by_day=True, tasks=3)
+    assert sorted(kept.collect()) == sorted(merged.collect()) == sorted(prices.merge_history(everything).select(kept.columns).collect())
+    assert sorted((r.uuid, r.price_date.day, r.price) for r in kept.collect()) == [("u1", 1, 1.0), ("u1", 2, 5.0), ("u2", 8, 3.0)]
+    written = merged.sortWithinPartitions("price_date")
+    written.collect()
+    assert _plan(written).split("Initial Plan")[0].count("Sort [") == 1
